@@ -45,7 +45,8 @@ def build_session(master: str | None = None, app_name: str = "skyledger",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    conf = {**RECOMMENDED_CONF, **REQUIRED_CONF, "spark.ui.enabled": "false"}
+    conf = {**RECOMMENDED_CONF, **REQUIRED_CONF, "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false"}
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
