@@ -195,3 +195,21 @@ PEAKS_BY_MONTH_NAME_SQL = """
 SELECT month, timezoneloc, max(CAST(temp AS DOUBLE)) AS max_temp
 FROM landed_readings GROUP BY month, timezoneloc
 """
+
+# The original reports over the job's frame: the staged readings after exact
+# deduplication (earliest arrival of each class of equal readings).
+_DEDUPED_READINGS = """
+deduped AS (
+  SELECT * FROM hourly_readings QUALIFY row_number() OVER (
+    PARTITION BY location, lat, lon, timezoneloc, dt, temp, feels_like, pressure, humidity,
+                 dew_point, uvi, clouds, visibility, wind_speed, wind_deg, wind_gust, weather_id,
+                 weather_main, weather_description, weather_icon, rain_1h, snow_1h
+    ORDER BY seq) = 1)"""
+
+PUBLISHED_PEAK_VALUE_MATCHES_SQL = (
+    "WITH" + _DEDUPED_READINGS + "," + PEAK_VALUE_MATCHES_SQL.strip()[len("WITH"):].replace(
+        "FROM hourly_readings", "FROM deduped"))
+
+PUBLISHED_SLOT_STATS_SQL = (
+    "WITH" + _DEDUPED_READINGS + "," + SLOT_STATS_SQL.strip()[len("WITH"):].replace(
+        "FROM hourly_readings", "FROM deduped"))
