@@ -21,10 +21,9 @@ def landing_key_audit(landed: DataFrame, key=ZONE_KEY) -> DataFrame:
     from what its ``dt`` gives.  ``rows`` is the key's row count.
     """
     key = list(key)
-    mismatch = ((F.col("locationtime") != utc_time_string("dt"))
-                | (F.col("month") != month_name("dt"))
-                | (F.col("day") != utc_day_string("dt")))
-    mismatch = F.coalesce(mismatch, F.col("dt").isNull())
+    mismatch = (~F.col("locationtime").eqNullSafe(utc_time_string("dt"))
+                | ~F.col("month").eqNullSafe(month_name("dt"))
+                | ~F.col("day").eqNullSafe(utc_day_string("dt")))
     null_key = F.lit(False)
     for part in key:
         null_key = null_key | F.col(part).isNull()
