@@ -91,21 +91,24 @@ def ingest_weather_history(spark: SparkSession, responses: DataFrame, landing: L
     started_at = datetime.now(timezone.utc)
     todo = pending_responses(spark, responses, ledger)
     # Decode once: the checkpoint keeps the decoded fields, not the raw bodies.
-    parsed = parse_responses(todo).select(
+    # Archived copies are not removed here; identical copies give identical
+    # readings, which the per-key winner collapses, so the bodies are never shuffled.
+    parsed = parse_responses(todo, distinct=False).select(
         "response_id", "job_id", "location", "label", "day_offset", "fetched_at", "status", "reason",
         F.try_variant_get("doc", "$.lat", "double").alias("lat"),
         F.try_variant_get("doc", "$.lon", "double").alias("lon"),
         F.try_variant_get("doc", "$.timezone", "string").alias("timezone"),
         "hourly").checkpoint()
 
-    quarantined = parsed.where(F.col("reason").isNotNull()).select(
-        "response_id", "job_id", "location", "status", "reason")
+    quarantined = (parsed.where(F.col("reason").isNotNull())
+                   .select("response_id", "job_id", "location", "status", "reason")
+                   .dropDuplicates(["response_id"]))
     (quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("job_id").parquet(quarantine_path))
 
     decoded = parsed.where(F.col("reason").isNull())
     added = new_landing_rows(spark, readings_from_responses(decoded), landing)
-    added.write.mode("errorifexists").partitionBy("day").parquet(staging_path)
+    added.write.mode("errorifexists").parquet(staging_path)
     staged = spark.read.schema(landing.schema).parquet(staging_path)
 
     if stop_after_rows is not None:

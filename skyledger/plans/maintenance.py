@@ -3,8 +3,9 @@ upserts and field corrections.
 
 Parquet cannot update rows, so a change rewrites whole day partitions: the new
 content of every touched day is computed, written to a fresh staging folder
-(which also cuts the read of the table being replaced out of the plan), and
-then swapped in with a dynamic partition overwrite.  Untouched days are never
+(which also cuts the read of the table being replaced out of the plan; it is
+not partitioned, so it costs one plain write), and then swapped in with a
+dynamic partition overwrite.  Untouched days are never
 read or written.
 """
 
@@ -27,7 +28,7 @@ def _rewrite_days(spark: SparkSession, table: LandingTable, changed: DataFrame,
     current = table.read(spark).join(touched, table.partition_by, "left_semi")
     kept = current.join(changed.select(*key), key, "left_anti")
     content = kept.unionByName(changed.select(*table.schema.fieldNames()))
-    content.write.mode("errorifexists").partitionBy(table.partition_by).parquet(staging_path)
+    content.write.mode("errorifexists").parquet(staging_path)
     table.replace_partitions(spark.read.schema(table.schema).parquet(staging_path))
 
 
@@ -35,7 +36,7 @@ def land_first_arrivals(spark: SparkSession, staged: DataFrame, table: LandingTa
                         staging_path: str) -> DataFrame:
     """Append the first arrival of every staged key the table lacks; returns those rows."""
     chosen = ops.to_landing_rows(ops.insert_if_absent(staged, table.read(spark), table.key))
-    chosen.write.mode("errorifexists").partitionBy(table.partition_by).parquet(staging_path)
+    chosen.write.mode("errorifexists").parquet(staging_path)
     added = spark.read.schema(table.schema).parquet(staging_path)
     table.append(added)
     return added

@@ -46,3 +46,25 @@ def slot_extremes_report(spark: SparkSession, root: str) -> DataFrame:
 def peaks_by_month_name_report(spark: SparkSession, root: str) -> DataFrame:
     """Peak per zone and month name over all years of the landing table."""
     return reports.peaks_by_month_name(read_table(spark, root, "landed_readings"))
+
+
+def zone_hour_summary_report(spark: SparkSession, root: str) -> DataFrame:
+    """The slot extremes computed by the packaged multi-join SQL file over staged readings."""
+    from pyspark.sql import functions as F
+
+    from skyledger.functions.times import utc_time_string
+    from skyledger.functions.values import nan_to_null
+    from skyledger.operators.sql import packaged_sql, run_sql
+
+    staged = read_table(spark, root, "hourly_readings").select(
+        utc_time_string("dt").alias("locationtime"), "timezoneloc", nan_to_null("temp").alias("temp"))
+    return run_sql(staged, packaged_sql("zone_hour_summary.sql"))
+
+
+ZONE_HOUR_SUMMARY_SQL = """
+SELECT strftime(make_timestamp(dt * 1000000), '%Y-%m-%d %H:%M:%S') AS locationtime, timezoneloc,
+       max(t) AS max_temp, min(t) AS min_temp, avg(t) AS avg_temp
+FROM (SELECT dt, timezoneloc, CASE WHEN isnan(temp) THEN NULL ELSE temp END AS t
+      FROM hourly_readings WHERE timezoneloc IS NOT NULL)
+GROUP BY 1, 2
+"""

@@ -75,15 +75,18 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"^\s*$")
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Distinct responses with their decoded body and decode outcome.
+def parse_responses(responses: DataFrame, distinct: bool = True) -> DataFrame:
+    """Responses with their decoded body and decode outcome.
 
     Adds ``doc`` (the body object as VARIANT), ``hourly`` (array of VARIANT, NULL
-    unless it is an array) and ``reason`` (NULL when the body decodes).
+    unless it is an array) and ``reason`` (NULL when the body decodes).  With
+    ``distinct``, archived copies (equal ``response_id``) are read once; callers
+    whose later steps collapse identical copies anyway can skip that shuffle of
+    the raw bodies.
     """
-    distinct = responses.dropDuplicates(["response_id"])
+    source = responses.dropDuplicates(["response_id"]) if distinct else responses
     doc = json_document(F.col("body"))
-    parsed = distinct.withColumn("doc", F.when(_is_object(doc), doc))
+    parsed = source.withColumn("doc", F.when(_is_object(doc), doc))
     parsed = parsed.withColumn("hourly", F.try_variant_get("doc", "$.hourly", "array<variant>"))
     reason = (F.when(is_blank(F.col("body")), F.lit(NO_BODY))
               .when(F.col("doc").isNull(), F.lit(CORRUPT))

@@ -87,9 +87,10 @@ def stream_ingest_responses(spark: SparkSession, response_stream: DataFrame, lan
     pending = response_stream.join(ledger.select("job_id"), "job_id", "left_anti")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_responses(batch)
+        parsed = parse_responses(batch, distinct=False)
         (parsed.where(F.col("reason").isNotNull())
          .select("response_id", "job_id", "location", "status", "reason", F.lit(batch_id).alias("batch"))
+         .dropDuplicates(["response_id"])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(quarantine_path))
         decoded = parsed.where(F.col("reason").isNull()).select(

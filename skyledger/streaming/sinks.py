@@ -21,7 +21,7 @@ def _touched(spark: SparkSession, sink_path: str, rows: DataFrame, partition_by:
 def _swap_in(spark: SparkSession, content: DataFrame, sink_path: str, partition_by: str) -> None:
     """Stage the new content of the touched partitions, then overwrite just those."""
     staging = f"{sink_path.rstrip('/')}__staging/{uuid.uuid4().hex}"
-    content.write.mode("errorifexists").partitionBy(partition_by).parquet(staging)
+    content.write.mode("errorifexists").parquet(staging)
     staged = spark.read.schema(content.schema).parquet(staging)
     (staged.select(*content.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(sink_path))
