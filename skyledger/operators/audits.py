@@ -88,3 +88,22 @@ SELECT job_id, count(*) AS rows, min(day) AS first_day, max(day) AS last_day
 FROM landed_readings WHERE job_id NOT IN (SELECT job_id FROM load_ledger)
 GROUP BY job_id
 """
+
+
+def daily_coverage(landed: DataFrame, hours_per_day: int = 24) -> DataFrame:
+    """Landed hours per zone and UTC day, with the hours still missing.
+
+    A complete day holds one reading per hour; fewer point at failed fetches
+    worth refetching, more at readings off the hour.
+    """
+    per_day = landed.where(F.col("timezoneloc").isNotNull()).groupBy(
+        "timezoneloc", utc_day_string("dt").alias("day")).agg(F.countDistinct("dt").alias("hours"))
+    return per_day.select("timezoneloc", "day", "hours",
+                          F.greatest(F.lit(hours_per_day) - F.col("hours"), F.lit(0)).alias("missing_hours"))
+
+
+DAILY_COVERAGE_SQL = """
+SELECT timezoneloc, strftime(make_timestamp(dt * 1000000), '%Y-%m-%d') AS day, count(DISTINCT dt) AS hours,
+       greatest(24 - count(DISTINCT dt), 0) AS missing_hours
+FROM landed_readings WHERE timezoneloc IS NOT NULL GROUP BY 1, 2
+"""

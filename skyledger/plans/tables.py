@@ -142,3 +142,12 @@ def request_plan_job(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     entries, _bad = catalog.read_location_catalog(read_table(spark, root, "location_catalogs"))
     return catalog.plan_requests(spark, entries, PLAN_DAYS, PLAN_AS_OF)
+
+
+def daily_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return audits.daily_coverage(read_table(spark, root, "landed_readings"))
+
+
+def quarantine_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    return responses.quarantine_summary(read_table(spark, root, "api_responses"))

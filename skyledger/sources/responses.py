@@ -196,3 +196,11 @@ def refetch_failed_requests(responses: DataFrame) -> DataFrame:
     return per_request.where(F.col("_decoded") == 0).drop("_decoded")
 
 
+
+
+def quarantine_summary(responses: DataFrame) -> DataFrame:
+    """Quarantined responses per job and reason, with the HTTP statuses seen."""
+    rejected = reject_bad_responses(responses)
+    return rejected.groupBy("job_id", "reason").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.array_sort(F.collect_set(F.coalesce(F.col("status").cast("string"), F.lit("none")))).alias("statuses"))

@@ -30,6 +30,8 @@ CASES = {
     "landing_key_audit": (table_jobs.landing_key_audit_job, audits.LANDING_KEY_AUDIT_SQL),
     "zone_key_collisions": (table_jobs.zone_key_collisions_job, audits.ZONE_KEY_COLLISIONS_SQL),
     "unfinished_loads": (table_jobs.unfinished_loads_job, audits.UNFINISHED_LOADS_SQL),
+    "daily_coverage": (table_jobs.daily_coverage_job, audits.DAILY_COVERAGE_SQL),
+    "zone_hour_summary": (report_jobs.zone_hour_summary_report, report_jobs.ZONE_HOUR_SUMMARY_SQL),
 }
 
 

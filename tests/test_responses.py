@@ -121,3 +121,14 @@ def test_refetch_lists_requests_without_a_decoding_attempt(spark):
                                      "day_offset long, body string")
     out = [tuple(r) for r in R.refetch_failed_requests(df).collect()]
     assert out == [("j", "b", "P", 0, 2)]
+
+
+def test_quarantine_summary(archived):
+    got = {(r.job_id, r.reason): (r.responses, r.statuses) for r in R.quarantine_summary(archived).collect()}
+    want = {}
+    for i, body in enumerate(BODIES):
+        reason = expected_reason(body)
+        if reason is not None:
+            n, _ = want.get((f"job-{i % 3}", reason), (0, None))
+            want[(f"job-{i % 3}", reason)] = (n + 1, ["200"])
+    assert got == want
