@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import utc_day_string, utc_time_string
 from skyledger.operators.landing import first_per_key, to_landing_rows
 from skyledger.session import checkpoint_root, configure
-from skyledger.sources.responses import flatten_elements, parse_responses, unnest_readings
+from skyledger.sources.responses import body_member, flatten_elements, parse_responses, unnest_readings
 from skyledger.sources.store import LandingTable, Ledger
 
 # Readings of one response get ``seq = response_id * SEQ_STRIDE + position``:
@@ -95,9 +95,9 @@ def ingest_weather_history(spark: SparkSession, responses: DataFrame, landing: L
     # readings, which the per-key winner collapses, so the bodies are never shuffled.
     parsed = parse_responses(todo, distinct=False).select(
         "response_id", "job_id", "location", "label", "day_offset", "fetched_at", "status", "reason",
-        F.try_variant_get("doc", "$.lat", "double").alias("lat"),
-        F.try_variant_get("doc", "$.lon", "double").alias("lon"),
-        F.try_variant_get("doc", "$.timezone", "string").alias("timezone"),
+        body_member("lat", "double").alias("lat"),
+        body_member("lon", "double").alias("lon"),
+        body_member("timezone", "string").alias("timezone"),
         "hourly").checkpoint()
 
     quarantined = (parsed.where(F.col("reason").isNotNull())

@@ -99,8 +99,9 @@ def unfinished_loads_job(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_responses_job(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    decoded = responses.decode_responses(read_table(spark, root, "api_responses"))
-    return decoded.select("response_id", "job_id", "location", "lat", "lon", "timezone", "hourly_count")
+    decoded = responses.decode_responses(read_table(spark, root, "api_responses"), distinct=False)
+    return (decoded.select("response_id", "job_id", "location", "lat", "lon", "timezone", "hourly_count")
+            .dropDuplicates(["response_id"]))
 
 
 def reject_bad_responses_job(spark: SparkSession, root: str) -> DataFrame:
@@ -110,16 +111,20 @@ def reject_bad_responses_job(spark: SparkSession, root: str) -> DataFrame:
 
 def unnest_readings_job(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    rows = responses.unnest_readings(responses.decode_responses(read_table(spark, root, "api_responses")))
-    return rows.select("response_id", "position", "location", "lat", "lon", "timezoneloc", "dt", "temp")
+    rows = responses.unnest_readings(
+        responses.decode_responses(read_table(spark, root, "api_responses"), distinct=False))
+    return (rows.select("response_id", "position", "location", "lat", "lon", "timezoneloc", "dt", "temp")
+            .dropDuplicates(["response_id", "position"]))
 
 
 def flatten_nested_job(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    rows = responses.unnest_readings(responses.decode_responses(read_table(spark, root, "api_responses")))
+    rows = responses.unnest_readings(
+        responses.decode_responses(read_table(spark, root, "api_responses"), distinct=False))
     flat = responses.flatten_elements(rows.select("response_id", "position", "element"))
-    return flat.select("response_id", "position", "weather_id", "weather_main", "weather_description",
-                       "weather_icon", "rain_1h", "snow_1h", "wind_gust", "visibility")
+    return (flat.select("response_id", "position", "weather_id", "weather_main", "weather_description",
+                        "weather_icon", "rain_1h", "snow_1h", "wind_gust", "visibility")
+            .dropDuplicates(["response_id", "position"]))
 
 
 def hourly_field_inventory_job(spark: SparkSession, root: str) -> DataFrame:

@@ -67,34 +67,57 @@ def json_document(text: Column) -> Column:
     space is allowed.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    values = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(values) == 1, values[0])
+    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(),
+                  F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"^\s*$")
 
 
-def parse_responses(responses: DataFrame, distinct: bool = True) -> DataFrame:
-    """Responses with their decoded body and decode outcome.
+def body_member(name: str, type_: str) -> Column:
+    """A top-level member of a parsed body (see :func:`parse_responses`)."""
+    return F.try_variant_get(F.col("_wrapped"), f"$[0]['{name}']", type_)
+
 
-    Adds ``doc`` (the body object as VARIANT), ``hourly`` (array of VARIANT, NULL
-    unless it is an array) and ``reason`` (NULL when the body decodes).  With
-    ``distinct``, archived copies (equal ``response_id``) are read once; callers
-    whose later steps collapse identical copies anyway can skip that shuffle of
-    the raw bodies.
+def parse_responses(responses: DataFrame, distinct: bool = True) -> DataFrame:
+    """Responses with their parsed body and decode outcome.
+
+    Adds ``_wrapped`` (the body inside a one-element JSON array, as VARIANT;
+    read members with :func:`body_member`), ``hourly`` (array of VARIANT, NULL
+    unless the body decodes) and ``reason`` (NULL when the body decodes).  Each
+    body is parsed once: the single-value test is a lookup of a second array
+    element, and a valid single value is an object exactly when its text starts
+    with ``{``.
+
+    With ``distinct``, archived copies (equal ``response_id``) are read once.
+    Jobs that only need narrow results leave it off and drop the copies from
+    their narrow output, so the raw bodies are never shuffled.
     """
     source = responses.dropDuplicates(["response_id"]) if distinct else responses
-    doc = json_document(F.col("body"))
-    parsed = source.withColumn("doc", F.when(_is_object(doc), doc))
-    parsed = parsed.withColumn("hourly", F.try_variant_get("doc", "$.hourly", "array<variant>"))
+    parsed = source.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))))
+    single_object = (F.col("_wrapped").isNotNull()
+                     & F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
+                     & F.col("body").rlike(r"^\s*\{"))
+    parsed = parsed.withColumn("_object", single_object)
+    parsed = parsed.withColumn(
+        "hourly", F.when(F.col("_object"), F.try_variant_get(F.col("_wrapped"), "$[0].hourly", "array<variant>")))
     reason = (F.when(is_blank(F.col("body")), F.lit(NO_BODY))
-              .when(F.col("doc").isNull(), F.lit(CORRUPT))
+              .when(~F.col("_object"), F.lit(CORRUPT))
               .when(F.col("hourly").isNull(), F.lit(NO_HOURLY)))
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason).drop("_object")
+
+
+def _decoded_columns():
+    return ["response_id", "job_id", "location", "label", "day_offset", "fetched_at", "status",
+            body_member("lat", "double").alias("lat"),
+            body_member("lon", "double").alias("lon"),
+            body_member("timezone", "string").alias("timezone"),
+            F.size("hourly").alias("hourly_count"),
+            "hourly"]
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
+def decode_responses(responses: DataFrame, distinct: bool = True) -> DataFrame:
     """Responses whose body decodes, with the body's coordinates and zone.
 
     ``lat``, ``lon`` and ``timezone`` are the body's top-level members (they
@@ -102,14 +125,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     of elements of ``hourly``.  The ``hourly`` array stays on the frame for
     :func:`unnest_readings`.
     """
-    parsed = parse_responses(responses).where(F.col("reason").isNull())
-    return parsed.select(
-        "response_id", "job_id", "location", "label", "day_offset", "fetched_at", "status",
-        _member(F.col("doc"), "lat", "double").alias("lat"),
-        _member(F.col("doc"), "lon", "double").alias("lon"),
-        _member(F.col("doc"), "timezone", "string").alias("timezone"),
-        F.size("hourly").alias("hourly_count"),
-        "hourly")
+    parsed = parse_responses(responses, distinct).where(F.col("reason").isNull())
+    return parsed.select(*_decoded_columns())
 
 
 def reject_bad_responses(responses: DataFrame) -> DataFrame:
@@ -119,8 +136,9 @@ def reject_bad_responses(responses: DataFrame) -> DataFrame:
     JSON object, ``no_hourly`` when the object's ``hourly`` is absent, null or
     not an array.  The HTTP status does not decide either way.
     """
-    parsed = parse_responses(responses).where(F.col("reason").isNotNull())
-    return parsed.select("response_id", "job_id", "location", "status", "reason")
+    parsed = parse_responses(responses, distinct=False).where(F.col("reason").isNotNull())
+    return (parsed.select("response_id", "job_id", "location", "status", "reason")
+            .dropDuplicates(["response_id"]))
 
 
 def unnest_readings(decoded: DataFrame) -> DataFrame:
@@ -172,9 +190,16 @@ def flatten_elements(readings: DataFrame, keep_element: bool = False) -> DataFra
 
 
 def hourly_field_inventory(responses: DataFrame) -> DataFrame:
-    """Members of hourly elements with their JSON type and how many elements have them."""
-    elements = decode_responses(responses).select(F.explode("hourly").alias("element"))
+    """Members of hourly elements with their JSON type and how many elements have them.
+
+    Archived copies of a response are counted once without shuffling bodies:
+    copies are identical, so the count per (response, field, type) over all
+    copies is the response's own count times its number of copies.
+    """
+    decoded = decode_responses(responses, distinct=False)
+    elements = decoded.select("response_id", F.explode("hourly").alias("element"))
     members = elements.select(
+        "response_id",
         F.explode(F.try_variant_get("element", "$", "map<string,variant>")).alias("field", "value"))
     type_name = F.schema_of_variant("value")
     json_type = (F.when(F.is_variant_null("value"), F.lit("null"))
@@ -183,21 +208,24 @@ def hourly_field_inventory(responses: DataFrame) -> DataFrame:
                  .when(type_name == "STRING", F.lit("string"))
                  .when(type_name == "BOOLEAN", F.lit("boolean"))
                  .otherwise(F.lit("number")))
-    return members.groupBy("field", json_type.alias("json_type")).agg(F.count(F.lit(1)).alias("elements"))
+    typed = members.select("response_id", "field", json_type.alias("json_type"))
+    per_response = (typed.groupBy("response_id", "field", "json_type").agg(F.count(F.lit(1)).alias("_n"))
+                    .join(decoded.groupBy("response_id").agg(F.count(F.lit(1)).alias("_copies")), "response_id")
+                    .select("field", "json_type", (F.col("_n") / F.col("_copies")).cast("long").alias("_n")))
+    return per_response.groupBy("field", "json_type").agg(F.sum("_n").alias("elements"))
 
 
 def refetch_failed_requests(responses: DataFrame) -> DataFrame:
     """Requests of each run none of whose attempts decodes, with the attempt count."""
-    parsed = parse_responses(responses)
     request = ["job_id", "location", "label", "day_offset"]
-    per_request = parsed.groupBy(*request).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.max(F.col("reason").isNull().cast("int")).alias("_decoded"))
+    attempts = (parse_responses(responses, distinct=False)
+                .select("response_id", *request, F.col("reason").isNull().cast("int").alias("_decoded"))
+                .dropDuplicates(["response_id"]))
+    per_request = attempts.groupBy(*request).agg(
+        F.count(F.lit(1)).alias("attempts"), F.max("_decoded").alias("_decoded"))
     return per_request.where(F.col("_decoded") == 0).drop("_decoded")
 
 
-
-
 def quarantine_summary(responses: DataFrame) -> DataFrame:
     """Quarantined responses per job and reason, with the HTTP statuses seen."""
     rejected = reject_bad_responses(responses)

@@ -10,7 +10,7 @@ from skyledger.functions.values import nan_to_null
 from skyledger.operators.landing import ZONE_KEY, first_per_key
 from skyledger.plans.ingest import WINNER_ORDER, readings_from_responses
 from skyledger.session import configure
-from skyledger.sources.responses import parse_responses
+from skyledger.sources.responses import body_member, parse_responses
 from skyledger.streaming.sinks import merge_first_rows, merge_peak_rows, replace_rows, run_to_end
 
 
@@ -95,9 +95,8 @@ def stream_ingest_responses(spark: SparkSession, response_stream: DataFrame, lan
          .parquet(quarantine_path))
         decoded = parsed.where(F.col("reason").isNull()).select(
             "response_id", "job_id", "location", "label", "day_offset", "fetched_at", "status",
-            F.try_variant_get("doc", "$.lat", "double").alias("lat"),
-            F.try_variant_get("doc", "$.lon", "double").alias("lon"),
-            F.try_variant_get("doc", "$.timezone", "string").alias("timezone"), "hourly")
+            body_member("lat", "double").alias("lat"), body_member("lon", "double").alias("lon"),
+            body_member("timezone", "string").alias("timezone"), "hourly")
         readings = readings_from_responses(decoded)
         fresh = readings.join(landed.select(*ZONE_KEY), list(ZONE_KEY), "left_anti")
         rows = fresh.select("locationtime", "timezoneloc", "location", "dt",

@@ -30,6 +30,7 @@ BODIES = [
     '{"timezone":"first","timezone":"last","hourly":[{"dt":7,"temp":1}]}',
     '{"a":1},{"hourly":[]}',
     '{"lat":"7.5","timezone":"Z/F","hourly":[{"dt":8,"temp":"301.5"}]}',
+    '{"hourly":[]},null',
 ]
 
 
