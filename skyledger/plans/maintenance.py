@@ -34,19 +34,26 @@ def _rewrite_days(spark: SparkSession, table: LandingTable, changed: DataFrame,
 
 def land_first_arrivals(spark: SparkSession, staged: DataFrame, table: LandingTable,
                         staging_path: str) -> DataFrame:
-    """Append the first arrival of every staged key the table lacks; returns those rows."""
-    chosen = ops.to_landing_rows(ops.insert_if_absent(staged, table.read(spark), table.key))
+    """Append the first arrival of every staged key the table lacks.
+
+    Returns the chosen rows as staged (NaN temperatures kept), read from the
+    staging folder written before the append, so they do not change once the
+    table holds them.
+    """
+    chosen = ops.insert_if_absent(staged, table.read(spark), table.key)
     chosen.write.mode("errorifexists").parquet(staging_path)
-    added = spark.read.schema(table.schema).parquet(staging_path)
-    table.append(added)
-    return added
+    chosen = spark.read.schema(chosen.schema).parquet(staging_path)
+    table.append(ops.to_landing_rows(chosen))
+    return chosen
 
 
 def load_staged_jobs(spark: SparkSession, staged: DataFrame, table: LandingTable, ledger: Ledger,
                      staging_path: str) -> DataFrame:
     """Land the staged jobs the ledger lacks, then record them; returns the jobs loaded."""
+    checkpoint_root(spark)
     started_at = datetime.now(timezone.utc)
-    pending = ops.unapplied_loads(staged, ledger.read(spark))
+    # Fixed before anything is written: afterwards the ledger lists these jobs.
+    pending = ops.unapplied_loads(staged, ledger.read(spark)).checkpoint()
     rows = staged.join(pending.select("job_id"), "job_id", "left_semi")
     land_first_arrivals(spark, rows, table, staging_path)
     jobs = pending.select("job_id", F.lit(started_at).alias("started_at"),

@@ -10,6 +10,7 @@ stop after the first value, so the body is wrapped in ``[...]`` and must give an
 array of exactly one object: text trailing the object makes the wrapped text
 invalid or gives a second element.  Repeated member names keep the last value
 (``spark.sql.variant.allowDuplicateKeys``, set by :func:`skyledger.session.configure`).
+Each body is parsed exactly once (see :func:`parsed_once`).
 
 Archived copies of one attempt share a ``response_id`` and are read once.
 """
@@ -60,15 +61,15 @@ def _is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
-def json_document(text: Column) -> Column:
-    """The single JSON value of ``text`` as a VARIANT, or NULL.
+def parsed_once(text: Column) -> Column:
+    """``text`` inside a one-element JSON array, parsed into a VARIANT exactly once.
 
-    NULL when the text is not exactly one valid JSON value; surrounding white
-    space is allowed.
+    The value comes out of a one-element generator.  Filters on anything derived
+    from it then stay above the generator; through a plain projection the
+    optimizer would push them down with the parse inlined, parsing every body
+    once per use.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(),
-                  F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))))
 
 
 def is_blank(text: Column) -> Column:
@@ -80,6 +81,27 @@ def body_member(name: str, type_: str) -> Column:
     return F.try_variant_get(F.col("_wrapped"), f"$[0]['{name}']", type_)
 
 
+# Inputs smaller than this many bytes per core are spread before parsing.
+SPREAD_BELOW_BYTES_PER_CORE = 128 * 1024 * 1024
+
+
+def spread_for_parsing(responses: DataFrame) -> DataFrame:
+    """Spread a small archive's bodies over all cores before parsing.
+
+    Parsing costs far more than moving the compressed bodies, and a small
+    archive can be one file with one row group, which one task would parse
+    alone.  The decision uses the optimizer's size estimate of the input: an
+    archive of at least one full file split per core is already read by many
+    tasks and is left as it is, so large inputs are never shuffled here.
+    """
+    spark = responses.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    estimate = int(str(responses._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate < cores * SPREAD_BELOW_BYTES_PER_CORE:
+        return responses.repartition(cores)
+    return responses
+
+
 def parse_responses(responses: DataFrame, distinct: bool = True) -> DataFrame:
     """Responses with their parsed body and decode outcome.
 
@@ -94,8 +116,8 @@ def parse_responses(responses: DataFrame, distinct: bool = True) -> DataFrame:
     Jobs that only need narrow results leave it off and drop the copies from
     their narrow output, so the raw bodies are never shuffled.
     """
-    source = responses.dropDuplicates(["response_id"]) if distinct else responses
-    parsed = source.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))))
+    source = responses.dropDuplicates(["response_id"]) if distinct else spread_for_parsing(responses)
+    parsed = source.select("*", parsed_once(F.col("body")).alias("_wrapped"))
     single_object = (F.col("_wrapped").isNotNull()
                      & F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
                      & F.col("body").rlike(r"^\s*\{"))

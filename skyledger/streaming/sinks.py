@@ -28,11 +28,29 @@ def _swap_in(spark: SparkSession, content: DataFrame, sink_path: str, partition_
 
 
 def merge_first_rows(rows: DataFrame, sink_path: str, key, order, partition_by: str) -> None:
-    """Keep, per key, the row with the smallest ``order`` among the sink and ``rows``."""
+    """Keep, per key, the row with the smallest ``order`` among the sink and ``rows``.
+
+    Only rows that are new keys or beat the sink's row are written, and only
+    the partitions holding them are rewritten; a replayed batch writes nothing.
+    The comparison with the sink joins on the partition column too, so the
+    sink scan is pruned to the batch's partitions.
+    """
     spark = rows.sparkSession
-    current = _touched(spark, sink_path, rows, partition_by)
-    combined = rows if current is None else current.unionByName(rows.select(*current.columns))
-    _swap_in(spark, first_per_key(combined, list(key), list(order)), sink_path, partition_by)
+    key, order = list(key), list(order)
+    batch = first_per_key(rows, key, order)
+    if not exists(spark, sink_path):
+        _swap_in(spark, batch, sink_path, partition_by)
+        return
+    current = spark.read.schema(rows.schema).parquet(sink_path)
+    current_order = current.select(*key, partition_by, F.struct(*order).alias("_current"))
+    better = (batch.join(current_order, key + [partition_by], "left")
+              .where(F.col("_current").isNull() | (F.struct(*order) < F.col("_current")))
+              .drop("_current").checkpoint())
+    if better.isEmpty():
+        return
+    kept = (current.join(better.select(partition_by).distinct(), partition_by, "left_semi")
+            .join(better.select(*key), key, "left_anti"))
+    _swap_in(spark, kept.unionByName(better.select(*kept.columns)), sink_path, partition_by)
 
 
 def replace_rows(rows: DataFrame, sink_path: str, key, partition_by: str) -> None:
