@@ -14,6 +14,8 @@ shuffle: a hot key costs one small partial row per task, not a skewed task.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,8 @@ from pyspark.sql import types as T
 from skyledger.functions.times import month_name, utc_day_string, utc_time_string
 from skyledger.functions.values import LANDING_DECIMAL, blank_empty, nan_to_null, to_landing_decimal
 
+LOG = logging.getLogger(__name__)
+
 ZONE_KEY = ("locationtime", "timezoneloc")
 CITY_KEY = ("locationtime", "location")
 
@@ -158,11 +162,13 @@ def admit_batches(staged: DataFrame, landed: DataFrame, batch_size: int = 25,
     if checkpoint:
         links = links.checkpoint()
     status = links.select("batch_id").distinct().withColumn("_state", F.lit("open"))
+    rounds = 0
     while True:
         if checkpoint:
             status = status.checkpoint()
         if status.where(F.col("_state") == "open").isEmpty():
             break
+        rounds += 1
         live = links.join(status.where(F.col("_state") != "rejected"), "batch_id")
         per_key = live.groupBy(*key).agg(
             F.min(F.when(F.col("_state") == "open", F.col("batch_id"))).alias("_first_open"),
@@ -178,6 +184,7 @@ def admit_batches(staged: DataFrame, landed: DataFrame, batch_size: int = 25,
              .otherwise(F.lit("open")).alias("_new"))
         status = (status.join(decided, "batch_id", "left")
                   .select("batch_id", F.coalesce("_new", "_state").alias("_state")))
+    LOG.info("batch admission decided in %d rounds", rounds)
     linked_rejected = status.where(F.col("_state") == "rejected").select("batch_id")
     admitted_ids = (verdict.where(F.col("_bad") == 0).select("batch_id")
                     .join(linked_rejected, "batch_id", "left_anti"))

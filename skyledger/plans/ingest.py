@@ -33,7 +33,9 @@ from skyledger.sources.store import LandingTable, Ledger
 
 # Readings of one response get ``seq = response_id * SEQ_STRIDE + position``:
 # unique while a response holds fewer than this many hourly elements (a day
-# has 24 hours; the API returns at most a few dozen).
+# has 24 hours; the API returns at most a few dozen) and while the product
+# fits a bigint.  Larger response ids fall back to a 64-bit hash of
+# (response_id, position).
 SEQ_STRIDE = 100_000
 
 WINNER_ORDER = ("fetched_at", "response_id", "position")
@@ -51,6 +53,28 @@ def pending_responses(spark: SparkSession, responses: DataFrame, ledger: Ledger)
     return responses.join(ledger.read(spark).select("job_id"), "job_id", "left_anti")
 
 
+def decode_once(responses: DataFrame) -> DataFrame:
+    """Parse the responses once and keep only what later steps read, checkpointed.
+
+    Archived copies are not removed here: identical copies give identical
+    readings, which the per-key winner collapses, so the bodies are never
+    shuffled.  The checkpoint keeps the decoded fields, not the raw bodies, and
+    cuts the lineage so quarantine and readings do not parse twice.
+    """
+    return parse_responses(responses, distinct=False).select(
+        "response_id", "job_id", "location", "label", "day_offset", "fetched_at", "status", "reason",
+        body_member("lat", "double").alias("lat"),
+        body_member("lon", "double").alias("lon"),
+        body_member("timezone", "string").alias("timezone"),
+        "hourly").checkpoint()
+
+
+def quarantine_rows(parsed: DataFrame) -> DataFrame:
+    return (parsed.where(F.col("reason").isNotNull())
+            .select("response_id", "job_id", "location", "status", "reason")
+            .dropDuplicates(["response_id"]))
+
+
 def readings_from_responses(decoded: DataFrame) -> DataFrame:
     """Flat, keyed readings of decoded responses (null zones and times dropped)."""
     flat = flatten_elements(unnest_readings(decoded))
@@ -58,7 +82,9 @@ def readings_from_responses(decoded: DataFrame) -> DataFrame:
     return flat.withColumns({
         "locationtime": utc_time_string("dt"),
         "day": utc_day_string("dt"),
-        "seq": F.col("response_id") * F.lit(SEQ_STRIDE) + F.col("position"),
+        "seq": F.coalesce(
+            F.try_add(F.try_multiply(F.col("response_id"), F.lit(SEQ_STRIDE)), F.col("position").cast("long")),
+            F.xxhash64("response_id", "position")),
     })
 
 
@@ -90,19 +116,8 @@ def ingest_weather_history(spark: SparkSession, responses: DataFrame, landing: L
     checkpoint_root(spark)
     started_at = datetime.now(timezone.utc)
     todo = pending_responses(spark, responses, ledger)
-    # Decode once: the checkpoint keeps the decoded fields, not the raw bodies.
-    # Archived copies are not removed here; identical copies give identical
-    # readings, which the per-key winner collapses, so the bodies are never shuffled.
-    parsed = parse_responses(todo, distinct=False).select(
-        "response_id", "job_id", "location", "label", "day_offset", "fetched_at", "status", "reason",
-        body_member("lat", "double").alias("lat"),
-        body_member("lon", "double").alias("lon"),
-        body_member("timezone", "string").alias("timezone"),
-        "hourly").checkpoint()
-
-    quarantined = (parsed.where(F.col("reason").isNotNull())
-                   .select("response_id", "job_id", "location", "status", "reason")
-                   .dropDuplicates(["response_id"]))
+    parsed = decode_once(todo)
+    quarantined = quarantine_rows(parsed)
     (quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("job_id").parquet(quarantine_path))
 
@@ -135,3 +150,22 @@ def run_weather_job(spark: SparkSession, responses: DataFrame, landing: LandingT
     stored = landing.read(spark)
     publish_monthly_peaks(stored, peaks_path)
     return publish_daily_stats(stored, stats_path)
+
+
+def fetch_to_archive(spark: SparkSession, catalogs: DataFrame, transport, job_id: str, days: int,
+                     as_of: datetime, archive_path: str, partitions: int | None = None,
+                     first_response_id: int = 1) -> DataFrame:
+    """Plan one request per catalog entry and day, fetch them and archive the answers.
+
+    The fetch runs once: the answers are appended to the archive (one folder
+    per job) and the archived rows are returned, so later steps never call the
+    transport again.  Entries without coordinates are not requested.
+    """
+    from skyledger.sources.catalog import plan_requests, read_location_catalog
+    from skyledger.sources.fetch import archive_responses, fetch_responses
+
+    configure(spark)
+    entries, _bad_files = read_location_catalog(catalogs)
+    requests = plan_requests(spark, entries, days, as_of)
+    archive_responses(fetch_responses(requests, transport, job_id, partitions, first_response_id), archive_path)
+    return spark.read.parquet(archive_path).where(F.col("job_id") == job_id)

@@ -16,7 +16,7 @@ import urllib.request
 from datetime import datetime, timezone
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,15 +52,34 @@ class HttpTransport:
         return None, None, last_error
 
 
-def fetch_responses(requests: DataFrame, transport, job_id: str, partitions: int | None = None) -> DataFrame:
+def with_dense_ids(df: DataFrame, name: str, first: int) -> DataFrame:
+    """Number the rows ``first, first + 1, ...`` without moving them to one task.
+
+    Each partition's row count is taken first; the offsets are a table of one
+    row per partition (bounded by the partition count, so it is broadcast),
+    and every row adds its position inside its partition.  ``df`` must be
+    deterministic, because it is evaluated twice.
+    """
+    tagged = df.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_mono").alias("_first_mono"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    numbered = tagged.join(F.broadcast(offsets.drop("_rows")), "_part")
+    ids = F.lit(first) + F.col("_offset") + F.col("_mono") - F.col("_first_mono")
+    return numbered.withColumn(name, ids.cast("long")).drop("_part", "_mono", "_first_mono", "_offset")
+
+
+def fetch_responses(requests: DataFrame, transport, job_id: str, partitions: int | None = None,
+                    first_response_id: int = 1) -> DataFrame:
     """One response row per request: the request columns plus the answer.
 
-    ``response_id`` is a hash of the job and request, so a retried task gives
-    the same ids.
+    ``response_id`` numbers the job's requests densely from
+    ``first_response_id`` (callers give each job its own range).  The ids are
+    assigned to the planned requests before any call is made, so numbering
+    never triggers a fetch.
     """
     parts = partitions or max(requests.sparkSession.sparkContext.defaultParallelism, 1)
-    keyed = requests.withColumn("job_id", F.lit(job_id)).withColumn(
-        "response_id", F.xxhash64("job_id", "catalog_id", "location", "label", "day_offset"))
+    keyed = with_dense_ids(requests.withColumn("job_id", F.lit(job_id)), "response_id", first_response_id)
     schema = T.StructType(keyed.schema.fields + RESPONSE_FIELDS)
 
     def fetch(batches):

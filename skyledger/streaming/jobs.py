@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import month_name, utc_date, utc_day_string, utc_month_start, utc_time_string
 from skyledger.functions.values import nan_to_null
 from skyledger.operators.landing import ZONE_KEY, first_per_key
-from skyledger.plans.ingest import WINNER_ORDER, readings_from_responses
-from skyledger.session import configure
-from skyledger.sources.responses import body_member, parse_responses
+from skyledger.plans.ingest import WINNER_ORDER, decode_once, quarantine_rows, readings_from_responses
+from skyledger.session import checkpoint_root, configure
 from skyledger.streaming.sinks import merge_first_rows, merge_peak_rows, replace_rows, run_to_end
 
 
@@ -84,19 +83,15 @@ def stream_ingest_responses(spark: SparkSession, response_stream: DataFrame, lan
     still wins and a record archived twice is read once.
     """
     configure(spark)
+    checkpoint_root(spark)
     pending = response_stream.join(ledger.select("job_id"), "job_id", "left_anti")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_responses(batch, distinct=False)
-        (parsed.where(F.col("reason").isNotNull())
-         .select("response_id", "job_id", "location", "status", "reason", F.lit(batch_id).alias("batch"))
-         .dropDuplicates(["response_id"])
+        parsed = decode_once(batch)
+        (quarantine_rows(parsed).withColumn("batch", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(quarantine_path))
-        decoded = parsed.where(F.col("reason").isNull()).select(
-            "response_id", "job_id", "location", "label", "day_offset", "fetched_at", "status",
-            body_member("lat", "double").alias("lat"), body_member("lon", "double").alias("lon"),
-            body_member("timezone", "string").alias("timezone"), "hourly")
+        decoded = parsed.where(F.col("reason").isNull())
         readings = readings_from_responses(decoded)
         fresh = readings.join(landed.select(*ZONE_KEY), list(ZONE_KEY), "left_anti")
         rows = fresh.select("locationtime", "timezoneloc", "location", "dt",

@@ -99,3 +99,31 @@ def test_whole_run_publishes_reports(spark, scratch):
     (row,) = stats.collect()
     assert (row.day, row.min_tmp, row.max_location, row.min_loc) == ("2024-05-01", 270.0, "Z/A", "Z/C")
     assert spark.read.parquet(f"{scratch}/peaks").count() == 2
+
+
+class ReplayTransport:
+    """Answers every request with a fixed day of readings; made up for the test."""
+
+    def __call__(self, url):
+        dt = int(url.rsplit("dt=", 1)[1])
+        start = dt - dt % 86400
+        zone = "Z/" + url.split("lat=")[1].split("&")[0]
+        return 200, json.dumps({"timezone": zone, "hourly": [{"dt": start + 3600 * h, "temp": 280.0 + h}
+                                                             for h in range(3)]}), None
+
+
+def test_catalog_to_reports(spark, scratch):
+    from skyledger.plans.ingest import fetch_to_archive
+
+    catalogs = spark.createDataFrame(
+        [(1, "a.json", '{"A": {"Position": {"Latitude": 1.0, "Longitude": 2.0}}, '
+                       '"B": {"Position": {"Latitude": 3.0, "Longitude": 4.0}}}')],
+        "catalog_id long, source string, body string")
+    archived = fetch_to_archive(spark, catalogs, ReplayTransport(), "job-new", 2,
+                                datetime(2024, 5, 2, 12, tzinfo=timezone.utc), f"{scratch}/archive")
+    assert archived.count() == 4
+    table, ledger = setup(spark, scratch)
+    stats = run_weather_job(spark, archived, table, ledger, f"{scratch}/q", f"{scratch}/s",
+                            f"{scratch}/peaks", f"{scratch}/stats")
+    assert sorted(r.day for r in stats.collect()) == ["2024-05-01", "2024-05-02"]
+    assert table.read(spark).count() == 2 * 2 * 3

@@ -47,7 +47,7 @@ def test_fetch_source_with_injected_transport(spark):
     got = {r.location: (r.status, r.error is None) for r in fetched.collect()}
     assert got == {"a": (200, True), "b": (None, False)}
     assert [r.hourly_count for r in decode_responses(fetched).collect()] == [1]
-    assert fetched.select("response_id").distinct().count() == 2
+    assert sorted(r.response_id for r in fetched.collect()) == [1, 2]
 
 
 def test_packaged_sql_file(spark):
@@ -55,3 +55,11 @@ def test_packaged_sql_file(spark):
                                "locationtime string, timezoneloc string, temp double")
     (row,) = run_sql(df, packaged_sql("zone_hour_summary.sql")).collect()
     assert (row.max_temp, row.min_temp, row.avg_temp) == (3.0, 1.0, 2.0)
+
+
+def test_dense_ids_are_contiguous(spark):
+    from skyledger.sources.fetch import with_dense_ids
+
+    df = spark.range(0, 1000, numPartitions=7).withColumnRenamed("id", "v")
+    ids = sorted(r.rid for r in with_dense_ids(df, "rid", 500).collect())
+    assert ids == list(range(500, 1500))
