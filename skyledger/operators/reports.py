@@ -7,7 +7,7 @@ Two reports are specified for the stored data:
 * :func:`daily_stats` -- per day across locations, the mean and minimum
   temperature and where the maximum and minimum occurred.
 
-Two more reproduce the job's original SQL, which computes something else and is
+Two more reproduce the legacy SQL reports, which compute something else and are
 kept for parity with earlier published output:
 
 * :func:`peak_value_matches` -- rows whose temperature equals *any* month's peak
@@ -33,7 +33,7 @@ def _clean_temp(df: DataFrame) -> DataFrame:
 
 
 def peak_value_matches(readings: DataFrame, zone: str = "timezoneloc") -> DataFrame:
-    """The monthly-peak report as the original SQL computes it.
+    """The monthly-peak report as the legacy SQL computes it.
 
     A peak is the largest non-null temperature per (English month name, zone),
     so every year's January is one group.  A row is returned once for every
@@ -55,7 +55,7 @@ def peak_value_matches(readings: DataFrame, zone: str = "timezoneloc") -> DataFr
 
 
 def slot_stats(readings: DataFrame, zone: str = "timezoneloc") -> DataFrame:
-    """The per-day report as the original SQL computes it.
+    """The per-day report as the legacy SQL computes it.
 
     One row per input row with a non-null zone, carrying the mean and minimum of
     the non-null temperatures of its (hour, zone) slot; ``max_location`` and
@@ -196,7 +196,7 @@ SELECT month, timezoneloc, max(CAST(temp AS DOUBLE)) AS max_temp
 FROM landed_readings GROUP BY month, timezoneloc
 """
 
-# The original reports over the job's frame: the staged readings after exact
+# The legacy reports over the job's frame: the staged readings after exact
 # deduplication (earliest arrival of each class of equal readings).
 _DEDUPED_READINGS = """
 deduped AS (

@@ -2,7 +2,7 @@
 
 Each publish replaces its dataset whole (static overwrite) and leaves the
 completion marker, then returns the dataset read back.  The specified reports
-are partitioned by UTC year and month; the two original reports keep the
+are partitioned by UTC year and month; the two legacy reports keep the
 partitioning the job always gave them (by ``date`` and by ``locationtime``).
 """
 
@@ -35,12 +35,12 @@ def publish_daily_stats(landed: DataFrame, path: str) -> DataFrame:
 
 
 def publish_peak_value_matches(readings: DataFrame, path: str) -> DataFrame:
-    """The original peak report over the run's deduplicated readings, by ``date``."""
+    """The legacy peak report over the run's deduplicated readings, by ``date``."""
     return publish(reports.peak_value_matches(exact_dedup(readings)), path, ["date"])
 
 
 def publish_slot_stats(readings: DataFrame, path: str) -> DataFrame:
-    """The original slot report over the run's deduplicated readings, by ``locationtime``."""
+    """The legacy slot report over the run's deduplicated readings, by ``locationtime``."""
     return publish(reports.slot_stats(exact_dedup(readings)), path, ["locationtime"])
 
 

@@ -29,12 +29,12 @@ def daily_stats_by_city_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def peak_value_matches_report(spark: SparkSession, root: str) -> DataFrame:
-    """The original peak report over every staged reading."""
+    """The legacy peak report over every staged reading."""
     return reports.peak_value_matches(read_table(spark, root, "hourly_readings"))
 
 
 def slot_stats_report(spark: SparkSession, root: str) -> DataFrame:
-    """The original per-slot report over every staged reading."""
+    """The legacy per-slot report over every staged reading."""
     return reports.slot_stats(read_table(spark, root, "hourly_readings"))
 
 

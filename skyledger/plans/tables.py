@@ -11,7 +11,7 @@ from skyledger.session import configure
 from skyledger.sources import catalog, responses
 from skyledger.sources.tables import read_table
 
-# The run clock and window of the reference request plan.
+# The run clock and window of the standard five-day request plan.
 PLAN_DAYS = 5
 PLAN_AS_OF = datetime(2025, 12, 31, 18, 0, 0, tzinfo=timezone.utc)
 
