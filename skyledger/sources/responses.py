@@ -182,18 +182,18 @@ def unnest_readings(decoded: DataFrame) -> DataFrame:
         "element")
 
 
-def _collapsed_leaf(element: Column, member: str, leaf: str, type_: str) -> Column:
+def _collapsed_leaf(items: Column, obj: Column, leaf: str, type_: str) -> Column:
     """A leaf of a list or object member.
 
-    For a list, the value comes from the last element in which the leaf is not
-    null; for an object it is the object's own leaf.  Empty or absent gives NULL.
+    For a list (``items``), the value comes from the last element in which the
+    leaf is not null; for an object (``obj``) it is the object's own leaf.
+    Empty or absent gives NULL.
     """
-    items = F.try_variant_get(element, f"$['{member}']", "array<variant>")
     from_list = F.try_element_at(
         F.filter(F.transform(items, lambda x: F.try_variant_get(x, f"$['{leaf}']", type_)),
                  lambda v: v.isNotNull()),
         F.lit(-1))
-    from_object = F.try_variant_get(element, f"$['{member}']['{leaf}']", type_)
+    from_object = F.try_variant_get(obj, f"$['{leaf}']", type_)
     return F.coalesce(from_list, from_object)
 
 
@@ -203,11 +203,18 @@ def flatten_elements(readings: DataFrame, keep_element: bool = False) -> DataFra
     Object members become ``parent_child`` columns (``rain.1h`` -> ``rain_1h``)
     and lists of objects are collapsed leaf by leaf (see :func:`_collapsed_leaf`).
     Flat members are read with their declared type; absent members give NULL.
+    Each nested member is looked up once, then all its leaves read from it.
     """
     el = F.col("element")
+    members = sorted({member for _name, member, _leaf, _type in NESTED_LEAVES})
+    with_members = readings.select(
+        "*",
+        *[F.try_variant_get(el, f"$['{m}']", "array<variant>").alias(f"_list_{m}") for m in members],
+        *[F.try_variant_get(el, f"$['{m}']", "variant").alias(f"_obj_{m}") for m in members])
     flat = [_member(el, name, type_).alias(name) for name, type_ in FLAT_MEMBERS if name not in readings.columns]
-    nested = [_collapsed_leaf(el, member, leaf, type_).alias(name) for name, member, leaf, type_ in NESTED_LEAVES]
-    out = readings.select("*", *flat, *nested)
+    nested = [_collapsed_leaf(F.col(f"_list_{member}"), F.col(f"_obj_{member}"), leaf, type_).alias(name)
+              for name, member, leaf, type_ in NESTED_LEAVES]
+    out = with_members.select(*readings.columns, *flat, *nested)
     return out if keep_element else out.drop("element")
 
 
