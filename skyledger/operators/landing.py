@@ -335,3 +335,22 @@ SELECT locationtime, timezoneloc, seq, temp, feels_like, humidity, pressure, wea
 
 
 UPDATE_FIELD_SQL = _update_field_sql()
+
+
+def _ignored_corrections_sql() -> str:
+    names = [f for f in LANDING_SCHEMA.fields if f.name not in ZONE_KEY]
+    duck = {T.DecimalType: "DECIMAL(38,10)", T.LongType: "BIGINT"}
+    known = ", ".join(f"'{f.name}'" for f in names)
+    parses = " OR ".join(
+        f"(field = '{f.name}' AND TRY_CAST(new_value AS {duck[type(f.dataType)]}) IS NOT NULL)"
+        for f in names if type(f.dataType) in duck)
+    strings = ", ".join(f"'{f.name}'" for f in names if type(f.dataType) not in duck)
+    return f"""
+SELECT *, CASE WHEN field NOT IN ({known}) THEN 'unknown_field' ELSE 'unparsable_value' END AS reason
+FROM reading_corrections
+WHERE field NOT IN ({known})
+   OR (new_value IS NOT NULL AND field NOT IN ({strings}) AND NOT ({parses}))
+"""
+
+
+IGNORED_CORRECTIONS_SQL = _ignored_corrections_sql()

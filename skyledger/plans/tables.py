@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import audits, landing, readings
-from skyledger.session import configure
+from skyledger.session import checkpoint_root, configure
 from skyledger.sources import catalog, responses
 from skyledger.sources.tables import read_table
 
@@ -59,13 +59,20 @@ def insert_if_absent_by_city_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def admit_batches_job(spark: SparkSession, root: str) -> DataFrame:
-    from skyledger.session import checkpoint_root
     checkpoint_root(spark)
     admitted, _rejected = landing.admit_batches(read_table(spark, root, "hourly_readings"),
                                                 read_table(spark, root, "landed_readings"))
     return admitted
 
 
+def rejected_batches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the staged batches that all-or-nothing admission rejects."""
+    checkpoint_root(spark)
+    _admitted, rejected = landing.admit_batches(read_table(spark, root, "hourly_readings"),
+                                                read_table(spark, root, "landed_readings"))
+    return rejected
+
+
 def load_once_job(spark: SparkSession, root: str) -> DataFrame:
     return landing.unapplied_loads(read_table(spark, root, "hourly_readings"),
                                    read_table(spark, root, "load_ledger"))
@@ -84,6 +91,13 @@ def update_field_job(spark: SparkSession, root: str) -> DataFrame:
                         "pressure", "weather_main", "rain_1h")
 
 
+def ignored_corrections_job(spark: SparkSession, root: str) -> DataFrame:
+    """Corrections that do not apply to the landing table, with the reason."""
+    _table, ignored = landing.apply_corrections(read_table(spark, root, "landed_readings"),
+                                                read_table(spark, root, "reading_corrections"))
+    return ignored
+
+
 def landing_key_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return audits.landing_key_audit(read_table(spark, root, "landed_readings"))
 

@@ -27,6 +27,7 @@ CASES = {
     "load_once": (table_jobs.load_once_job, landing.LOAD_ONCE_SQL),
     "lookup_readings": (table_jobs.lookup_readings_job, landing.LOOKUP_READINGS_SQL),
     "update_field": (table_jobs.update_field_job, landing.UPDATE_FIELD_SQL),
+    "ignored_corrections": (table_jobs.ignored_corrections_job, landing.IGNORED_CORRECTIONS_SQL),
     "landing_key_audit": (table_jobs.landing_key_audit_job, audits.LANDING_KEY_AUDIT_SQL),
     "zone_key_collisions": (table_jobs.zone_key_collisions_job, audits.ZONE_KEY_COLLISIONS_SQL),
     "unfinished_loads": (table_jobs.unfinished_loads_job, audits.UNFINISHED_LOADS_SQL),
