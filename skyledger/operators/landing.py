@@ -217,8 +217,12 @@ def upsert(landed: DataFrame, staged: DataFrame, key=ZONE_KEY):
 
 
 def lookup(landed: DataFrame, wanted: DataFrame, key=ZONE_KEY) -> DataFrame:
-    """Landed rows whose key is among the wanted keys, each once."""
-    return landed.join(wanted.select(*key), list(key), "left_semi")
+    """Landed rows whose key is among the wanted keys, each once.
+
+    The wanted keys are made distinct first (combining map-side), so a key that
+    is wanted very often does not become a skewed build side.
+    """
+    return landed.join(wanted.select(*key).distinct(), list(key), "left_semi")
 
 
 def _parses(value, data_type: T.DataType):
