@@ -21,3 +21,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     fs, hpath = _fs_and_path(spark, pattern)
     found = fs.globStatus(hpath) or []
     return sorted(str(status.getPath().toString()) for status in found)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created in the same run (never a given path)."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.landing import first_per_key
-from skyledger.sources.files import exists
+from skyledger.sources.files import exists, remove_own
 
 
 def _touched(spark: SparkSession, sink_path: str, rows: DataFrame, partition_by: str) -> DataFrame | None:
@@ -25,6 +25,8 @@ def _swap_in(spark: SparkSession, content: DataFrame, sink_path: str, partition_
     staged = spark.read.schema(content.schema).parquet(staging)
     (staged.select(*content.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(sink_path))
+    # The staging folder was made by this call, with a fresh name; nothing reads it any more.
+    remove_own(spark, staging)
 
 
 def merge_first_rows(rows: DataFrame, sink_path: str, key, order, partition_by: str) -> None:
