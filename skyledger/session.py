@@ -28,6 +28,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.mergeSchema": "false",
+    # Remove a checkpoint's files once the DataFrame that made it is gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

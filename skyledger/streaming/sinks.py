@@ -68,14 +68,34 @@ def merge_peak_rows(rows: DataFrame, sink_path: str, group, value: str, row_key,
     """Keep, per group, every row holding the group's largest ``value``.
 
     ``rows`` are a micro-batch's candidate rows; rows already in the sink are
-    the peaks so far.  A higher new value removes the group's earlier rows.
+    the peaks so far.  A higher new value removes the group's earlier rows, an
+    equal one joins them.  Candidates below their group's peak, or already in
+    the sink, change nothing; when none is left the sink is not touched, and
+    otherwise only the partitions of the changed groups are rewritten.
     """
     spark = rows.sparkSession
-    current = _touched(spark, sink_path, rows, partition_by)
-    combined = rows if current is None else current.unionByName(rows.select(*current.columns))
-    peaks = combined.groupBy(*group).agg(F.max(value).alias(value))
-    top = combined.join(peaks, list(group) + [value], "left_semi").dropDuplicates(list(row_key))
-    _swap_in(spark, top.select(*rows.columns), sink_path, partition_by)
+    group, row_key = list(group), list(row_key)
+    if not exists(spark, sink_path):
+        peaks = rows.groupBy(*group).agg(F.max(value).alias(value))
+        top = rows.join(peaks, group + [value], "left_semi").dropDuplicates(row_key)
+        _swap_in(spark, top.select(*rows.columns), sink_path, partition_by)
+        return
+    current = spark.read.schema(rows.schema).parquet(sink_path)
+    current = current.join(rows.select(partition_by).distinct(), partition_by, "left_semi")
+    best = current.groupBy(*group).agg(F.max(value).alias("_best"))
+    fresh = (rows.join(current.select(*row_key), row_key, "left_anti")
+             .join(best, group, "left")
+             .where(F.col("_best").isNull() | (F.col(value) >= F.col("_best")))
+             .drop("_best").checkpoint())
+    if fresh.isEmpty():
+        return
+    changed_groups = fresh.select(*group).distinct()
+    kept = current.join(fresh.select(partition_by).distinct(), partition_by, "left_semi")
+    combined = kept.unionByName(fresh.select(*kept.columns))
+    peaks = combined.join(changed_groups, group, "left_semi").groupBy(*group).agg(F.max(value).alias(value))
+    top = combined.join(changed_groups, group, "left_semi").join(peaks, group + [value], "left_semi")
+    unchanged = combined.join(changed_groups, group, "left_anti")
+    _swap_in(spark, unchanged.unionByName(top.dropDuplicates(row_key)), sink_path, partition_by)
 
 
 def run_to_end(stream_writer, checkpoint_path: str, available_now: bool = True):
