@@ -94,9 +94,12 @@ def spread_for_parsing(responses: DataFrame) -> DataFrame:
     archive of at least one full file split per core is already read by many
     tasks and is left as it is, so large inputs are never shuffled here.
     """
-    spark = responses.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    estimate = int(str(responses._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    try:
+        cores = responses.sparkSession.sparkContext.defaultParallelism
+        estimate = int(str(responses._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        # No plan statistics (for example a remote session): leave the input as it is.
+        return responses
     if estimate < cores * SPREAD_BELOW_BYTES_PER_CORE:
         return responses.repartition(cores)
     return responses
