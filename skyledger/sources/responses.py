@@ -61,15 +61,19 @@ def _is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
-def parsed_once(text: Column) -> Column:
-    """``text`` inside a one-element JSON array, parsed into a VARIANT exactly once.
+def evaluated_once(value: Column) -> Column:
+    """``value`` produced by a one-element generator, so it is computed once per row.
 
-    The value comes out of a one-element generator.  Filters on anything derived
-    from it then stay above the generator; through a plain projection the
-    optimizer would push them down with the parse inlined, parsing every body
-    once per use.
+    Filters on anything derived from a generator's output stay above the
+    generator.  Through a plain projection the optimizer would push them down
+    with the expression inlined, computing it again for every use.
     """
-    return F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))))
+    return F.explode(F.array(value))
+
+
+def parsed_once(text: Column) -> Column:
+    """``text`` inside a one-element JSON array, parsed into a VARIANT exactly once."""
+    return evaluated_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
 
 
 def is_blank(text: Column) -> Column:
@@ -124,13 +128,13 @@ def parse_responses(responses: DataFrame, distinct: bool = True) -> DataFrame:
     single_object = (F.col("_wrapped").isNotNull()
                      & F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
                      & F.col("body").rlike(r"^\s*\{"))
-    parsed = parsed.withColumn("_object", single_object)
-    parsed = parsed.withColumn(
-        "hourly", F.when(F.col("_object"), F.try_variant_get(F.col("_wrapped"), "$[0].hourly", "array<variant>")))
+    # The hourly array holds most of the body; it is extracted once as well.
+    hourly = F.when(single_object, F.try_variant_get(F.col("_wrapped"), "$[0].hourly", "array<variant>"))
+    parsed = parsed.select("*", evaluated_once(hourly).alias("hourly"))
     reason = (F.when(is_blank(F.col("body")), F.lit(NO_BODY))
-              .when(~F.col("_object"), F.lit(CORRUPT))
+              .when(~single_object, F.lit(CORRUPT))
               .when(F.col("hourly").isNull(), F.lit(NO_HOURLY)))
-    return parsed.withColumn("reason", reason).drop("_object")
+    return parsed.withColumn("reason", reason)
 
 
 def _decoded_columns():
