@@ -24,8 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import (month_name, utc_date, utc_day_string,
-                                       utc_month_start, utc_time_string)
+from skyledger.functions.times import month_name, utc_date, utc_month_start, utc_time_string
 from skyledger.functions.values import nan_to_null
 
 def _clean_temp(df: DataFrame) -> DataFrame:

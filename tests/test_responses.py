@@ -6,7 +6,6 @@ The bodies below are made up for the test; some are deliberately broken.
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.sources import responses as R
 
