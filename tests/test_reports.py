@@ -105,3 +105,16 @@ def test_peak_reports_agree_within_one_month(observations):
     q1 = sorted(map(tuple, reports.peak_value_matches(january).collect()))
     q3 = sorted(map(tuple, reports.monthly_peaks(january).collect()))
     assert q1 == q3
+
+
+def test_first_writer_landing_on_the_observations(spark):
+    from skyledger.operators.landing import CITY_KEY, insert_if_absent, to_landing_rows
+
+    rows = spark.createDataFrame(OBSERVATIONS, "seq long, location string, timezoneloc string, t string, temp double")
+    rows = rows.withColumn("dt", F.unix_timestamp(F.to_timestamp("t", "yyyy-MM-dd HH:mm:ss"))).drop("t")
+    empty = spark.createDataFrame([], "locationtime string, timezoneloc string, location string")
+    by_zone = insert_if_absent(rows, empty)
+    assert sorted(r.seq for r in by_zone.collect()) == [1, 2, 3, 4, 5, 7, 8, 9, 11]
+    by_city = insert_if_absent(rows, empty, key=CITY_KEY)
+    assert sorted(r.seq for r in by_city.collect()) == [1, 2, 3, 4, 5, 6, 7, 8, 9, 11]
+    assert insert_if_absent(rows, to_landing_rows(by_zone)).count() == 0
