@@ -55,3 +55,26 @@ def test_stream_reports_equal_batch_reports(spark, scratch, data_dir):
         sorted((r.day, round(r.avg, 6), r.min_tmp, r.max_location, r.min_loc) for r in want.collect())
     peaks = spark.read.parquet(f"{scratch}/peaks").select("date", "timezoneloc", "max_temperature")
     assert sorted(map(tuple, peaks.collect())) == sorted(map(tuple, reports.monthly_peaks(landed).collect()))
+
+
+def test_stream_delta_folds_into_landing(spark, scratch):
+    import os
+
+    from skyledger.plans.maintenance import land_first_arrivals
+    from skyledger.sources.store import LandingTable
+
+    src = f"{scratch}/in"
+    os.makedirs(src)
+    h = 1709251200
+    drop_file(src, "a", [dict(seq=5, location="x", timezoneloc="Z", dt=h, temp=1.0),
+                         dict(seq=6, location="x", timezoneloc="Z", dt=h + 86400, temp=2.0)])
+    landed = spark.createDataFrame([], "locationtime string, timezoneloc string")
+    stream = spark.readStream.schema(spark.read.parquet(src).schema).parquet(src)
+    jobs.stream_land_readings(stream, landed, f"{scratch}/delta", f"{scratch}/ckpt")
+    table = LandingTable(f"{scratch}/landing")
+    table.create(spark)
+    delta = spark.read.parquet(f"{scratch}/delta")
+    land_first_arrivals(spark, delta, table, f"{scratch}/s1")
+    land_first_arrivals(spark, delta, table, f"{scratch}/s2")
+    got = sorted((r.locationtime, r.seq, r.day) for r in table.read(spark).collect())
+    assert got == [("2024-03-01 00:00:00", 5, "2024-03-01"), ("2024-03-02 00:00:00", 6, "2024-03-02")]
