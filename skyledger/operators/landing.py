@@ -149,6 +149,9 @@ def admit_batches(staged: DataFrame, landed: DataFrame, batch_size: int = 25,
     key_counts = rows.groupBy("batch_id", *key).agg(F.count(F.lit(1)).alias("_n"))
     landed_keys = landed.select(*key).withColumn("_landed", F.lit(True))
     flagged = key_counts.join(landed_keys, key, "left")
+    if checkpoint:
+        # Every later step reads these (batch, key) rows; compute them once.
+        flagged = flagged.checkpoint()
     bad_key = F.col("_n") > 1
     for part in key:
         bad_key = bad_key | F.col(part).isNull()
