@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import utc_day_string
 from skyledger.operators import landing as ops
 from skyledger.session import checkpoint_root
 from skyledger.sources.store import LandingTable, Ledger
@@ -32,15 +33,21 @@ def _rewrite_days(spark: SparkSession, table: LandingTable, changed: DataFrame,
     table.replace_partitions(spark.read.schema(table.schema).parquet(staging_path))
 
 
+def _days_of(spark: SparkSession, table: LandingTable, days: DataFrame) -> DataFrame:
+    """The table's rows on the given days; the semi-join prunes the scan to those folders."""
+    return table.read(spark).join(days.distinct(), table.partition_by, "left_semi")
+
+
 def land_first_arrivals(spark: SparkSession, staged: DataFrame, table: LandingTable,
                         staging_path: str) -> DataFrame:
     """Append the first arrival of every staged key the table lacks.
 
-    Returns the chosen rows as staged (NaN temperatures kept), read from the
-    staging folder written before the append, so they do not change once the
-    table holds them.
+    Only the table's partitions of the staged days are compared.  Returns the
+    chosen rows as staged (NaN temperatures kept), read from the staging folder
+    written before the append, so they do not change once the table holds them.
     """
-    chosen = ops.insert_if_absent(staged, table.read(spark), table.key)
+    staged_days = staged.select(utc_day_string("dt").alias(table.partition_by))
+    chosen = ops.insert_if_absent(staged, _days_of(spark, table, staged_days), table.key)
     chosen.write.mode("errorifexists").parquet(staging_path)
     chosen = spark.read.schema(chosen.schema).parquet(staging_path)
     table.append(ops.to_landing_rows(chosen))
@@ -73,10 +80,18 @@ def upsert_landing(spark: SparkSession, staged: DataFrame, table: LandingTable,
 
 def correct_landing(spark: SparkSession, corrections: DataFrame, table: LandingTable,
                     staging_path: str) -> DataFrame:
-    """Apply field corrections, rewriting only the days they touch; returns the ignored ones."""
+    """Apply field corrections, rewriting only the days they touch; returns the ignored ones.
+
+    Only the rows at corrected keys are read (their days pruned first), so the
+    work follows the corrections, not the size of the table.  An item created by
+    a correction is stored in the day partition of its key's time unless the
+    corrections set its ``day``.
+    """
     key = list(table.key)
-    corrected, ignored = ops.apply_corrections(table.read(spark), corrections, table.key)
     wanted = corrections.select(*key).distinct()
-    changed = corrected.join(wanted, key, "left_semi")
+    key_day = F.substring(key[0], 1, 10)
+    current = _days_of(spark, table, wanted.select(key_day.alias(table.partition_by))).join(wanted, key, "left_semi")
+    changed, ignored = ops.apply_corrections(current, corrections, table.key)
+    changed = changed.withColumn(table.partition_by, F.coalesce(F.col(table.partition_by), key_day))
     _rewrite_days(spark, table, changed, staging_path)
     return ignored

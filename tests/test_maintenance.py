@@ -50,6 +50,12 @@ def test_corrections_rewrite_only_their_day(spark, scratch):
     assert got == {"2024-03-01 00:00:00": Decimal("280.0000000000"), "2024-03-01 01:00:00": Decimal("281.2500000000"),
                    "2024-03-02 00:00:00": Decimal("280.0000000000")}
     assert day_files(table, "2024-03-02") == untouched
+    created = spark.createDataFrame([(3, "2024-03-05 00:00:00", "Z", "pressure", "1000", T0)],
+                                    "correction_id long, locationtime string, timezoneloc string, field string, "
+                                    "new_value string, corrected_at timestamp")
+    correct_landing(spark, created, table, f"{scratch}/staging-2")
+    (row,) = table.read(spark).where("locationtime = '2024-03-05 00:00:00'").collect()
+    assert (row.pressure, row.day, row.seq) == (1000, "2024-03-05", None)
 
 
 def test_upsert_rewrites_only_touched_days(spark, scratch):
