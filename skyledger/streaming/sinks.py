@@ -18,6 +18,15 @@ def _touched(spark: SparkSession, sink_path: str, rows: DataFrame, partition_by:
     return current.join(rows.select(partition_by).distinct(), partition_by, "left_semi")
 
 
+def _first_write(content: DataFrame, sink_path: str, partition_by: str) -> None:
+    """Create the sink from a first batch.
+
+    Nothing is read from the sink, so no staging is needed; if the run stops
+    half-way, the replayed batch finds the sink and merges into it instead.
+    """
+    content.write.mode("append").partitionBy(partition_by).parquet(sink_path)
+
+
 def _swap_in(spark: SparkSession, content: DataFrame, sink_path: str, partition_by: str) -> None:
     """Stage the new content of the touched partitions, then overwrite just those."""
     staging = f"{sink_path.rstrip('/')}__staging/{uuid.uuid4().hex}"
@@ -41,7 +50,7 @@ def merge_first_rows(rows: DataFrame, sink_path: str, key, order, partition_by:
     key, order = list(key), list(order)
     batch = first_per_key(rows, key, order)
     if not exists(spark, sink_path):
-        _swap_in(spark, batch, sink_path, partition_by)
+        _first_write(batch, sink_path, partition_by)
         return
     current = spark.read.schema(rows.schema).parquet(sink_path)
     current_order = current.select(*key, partition_by, F.struct(*order).alias("_current"))
@@ -59,8 +68,10 @@ def replace_rows(rows: DataFrame, sink_path: str, key, partition_by: str) -> Non
     """Replace the sink rows at ``rows``'s keys (or add them)."""
     spark = rows.sparkSession
     current = _touched(spark, sink_path, rows, partition_by)
-    content = rows if current is None else (
-        current.join(rows.select(*key), list(key), "left_anti").unionByName(rows.select(*current.columns)))
+    if current is None:
+        _first_write(rows, sink_path, partition_by)
+        return
+    content = current.join(rows.select(*key), list(key), "left_anti").unionByName(rows.select(*current.columns))
     _swap_in(spark, content, sink_path, partition_by)
 
 
@@ -78,7 +89,7 @@ def merge_peak_rows(rows: DataFrame, sink_path: str, group, value: str, row_key,
     if not exists(spark, sink_path):
         peaks = rows.groupBy(*group).agg(F.max(value).alias(value))
         top = rows.join(peaks, group + [value], "left_semi").dropDuplicates(row_key)
-        _swap_in(spark, top.select(*rows.columns), sink_path, partition_by)
+        _first_write(top.select(*rows.columns), sink_path, partition_by)
         return
     current = spark.read.schema(rows.schema).parquet(sink_path)
     current = current.join(rows.select(partition_by).distinct(), partition_by, "left_semi")
