@@ -30,10 +30,6 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.mergeSchema": "false",
     # Remove a checkpoint's files once the DataFrame that made it is gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming aggregation state lives in RocksDB on local disk, not on the JVM heap,
-    # so state that grows without a watermark does not exhaust executor memory.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
