@@ -8,12 +8,15 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-# Distinct words whose ids a worker process remembers, about 200 MB at most.
-REMEMBERED_WORDS = 1_000_000
+# Distinct words whose ids a worker process remembers, about 150 MB at most.
+REMEMBERED_WORDS = 800_000
+WORDS_AT_ONCE = 1000
 
 # Where white space surrounds a space, the tokenizer's split depends on what follows.
 _RUN_AROUND_SPACE = re.compile(r"\s (?:\s|$)")
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# The tokenizer always splits between letters and these marks.
+_MARKED_WORD = re.compile(r"([^\W\d_]+)([.,!?;:$&%#*|]+)")
 
 
 def default_vocabulary() -> str:
@@ -27,38 +30,52 @@ def read_vocabulary(path: str | None) -> str:
 
 
 class WordwiseEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
+    """Encodes texts with a byte-level BPE tokenizer, frequent words only once.
 
-    The tokenizer splits a text before every space that follows and precedes other
-    characters, so the ids of the whole text are those of the parts between such
-    spaces, joined.  Special tokens' names in a text count as ordinary text.
+    The tokenizer splits a text before every space between two other characters, so the
+    ids of the whole text are those of the parts between such spaces, joined.  Special
+    tokens' names in a text count as ordinary text.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        names = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.after_space = np.zeros(max(names.values()) + 1, bool)
+        self.after_space[[i for name, i in names.items() if name.startswith("\u0120")]] = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
-        parts = [self._parts(text or "") for text in texts]
-        new = list({part for own in parts for part in own if part not in self.known})
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        parts = [_SINGLE_SPACE.split(text) if _RUN_AROUND_SPACE.search(text) else text.split(" ")
+                 for text in (text or "" for text in texts)]
+        first = [self._ids(own[0]) for own in parts]
+        words = set().union(*(own[1:] for own in parts))
+        if len(self.known) + len(words) > REMEMBERED_WORDS:
             self.known.clear()
-            new = list({part for own in parts for part in own})
-        for start in range(0, len(new), 10_000):
-            some = new[start: start + 10_000]
-            for part, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = np.array(encoding.ids, "<u4").tobytes()
-        known = self.known
-        return [b"".join([known[part] for part in own]) for own in parts]
-
-    @staticmethod
-    def _parts(text: str) -> list[str]:
-        if _RUN_AROUND_SPACE.search(text):
-            return _BEFORE_SPACE.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + part for part in rest]]
+        self.known.update(self._after_spaces(words.difference(self.known)))
+        known = self.known.__getitem__
+        return [b"".join([start, *map(known, own[1:])]) for start, own in zip(first, parts)]
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _after_spaces(self, parts: set[str]) -> dict[str, bytes]:
+        """The ids of each part with a space before it."""
+        marked = {part: match for part in parts if (match := _MARKED_WORD.fullmatch(part))}
+        words = {match[1] for match in marked.values()}
+        found = {word: self.known[word] for word in words if word in self.known}
+        plain = [part for part in (parts | words) - marked.keys() - found.keys()]
+        single = [part for part in plain if " " not in part]
+        for start in range(0, len(single), WORDS_AT_ONCE):
+            some = single[start: start + WORDS_AT_ONCE]
+            ids = self._ids(" " + " ".join(some))
+            starts = np.flatnonzero(self.after_space[np.frombuffer(ids, "<u4")]) * 4
+            found.update(zip(some, (ids[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)]))))
+        found.update((part, self._ids(" " + part)) for part in plain if " " in part)
+        marks = {mark: self._ids(mark) for mark in {match[2] for match in marked.values()}}
+        found.update((part, found[match[1]] + marks[match[2]]) for part, match in marked.items())
+        return found
 
 
 _encoders: dict[str, WordwiseEncoder] = {}
