@@ -20,7 +20,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 # Windows a task keeps open, and partitions whose leftover windows one task merges.
 OPEN_WINDOWS, MERGED_PARTITIONS = 32, 256
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 1000
 # Sequences made of leftovers are numbered from here.
 MERGED_SEQUENCES = 1 << 62
 

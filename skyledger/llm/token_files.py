@@ -19,9 +19,9 @@ END_ID = 0
 # Stripes are what readers split files by; each row group of the index has its own
 # minima, maxima and Bloom filter of document ids.
 ORC_OPTIONS = {"orc.stripe.size": str(64 * 2**20), "orc.row.index.stride": "1000",
-               "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "compression": "zstd"}
+               "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "compression": "snappy"}
 # Texts encoded at a time.
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 1000
 
 FILE_COLUMNS = "part int, place long, doc_id long, n_tokens long, ids array<int>"
 
