@@ -1,15 +1,5 @@
--- Highest, lowest and mean temperature of every (hour, zone) slot, written as
--- three grouped subqueries joined back on the slot key.
-SELECT hi.locationtime, hi.timezoneloc, hi.max_temp, lo.min_temp, mean.avg_temp
-FROM (
-  SELECT locationtime, timezoneloc, max(temp) AS max_temp
-  FROM df WHERE timezoneloc IS NOT NULL GROUP BY locationtime, timezoneloc
-) hi
-INNER JOIN (
-  SELECT locationtime, timezoneloc, min(temp) AS min_temp
-  FROM df WHERE timezoneloc IS NOT NULL GROUP BY locationtime, timezoneloc
-) lo ON hi.locationtime = lo.locationtime AND hi.timezoneloc = lo.timezoneloc
-INNER JOIN (
-  SELECT locationtime, timezoneloc, avg(temp) AS avg_temp
-  FROM df WHERE timezoneloc IS NOT NULL GROUP BY locationtime, timezoneloc
-) mean ON hi.locationtime = mean.locationtime AND hi.timezoneloc = mean.timezoneloc
+-- Temperature range and mean of every zone in every hour.
+SELECT locationtime, timezoneloc, max(temp) AS max_temp, min(temp) AS min_temp, avg(temp) AS avg_temp
+FROM df
+WHERE timezoneloc IS NOT NULL
+GROUP BY locationtime, timezoneloc

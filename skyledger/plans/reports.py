@@ -52,7 +52,7 @@ def peaks_by_month_name_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_hour_summary_report(spark: SparkSession, root: str) -> DataFrame:
-    """The slot extremes computed by the packaged multi-join SQL file over staged readings."""
+    """The slot extremes computed by the packaged SQL file over staged readings."""
     staged = read_table(spark, root, "hourly_readings").select(
         utc_time_string("dt").alias("locationtime"), "timezoneloc", nan_to_null("temp").alias("temp"))
     return run_sql(staged, packaged_sql("zone_hour_summary.sql"))
