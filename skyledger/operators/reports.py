@@ -94,16 +94,18 @@ def daily_stats(landed: DataFrame, location: str = "timezoneloc") -> DataFrame:
     ``max_location`` and ``min_loc`` name the location of the day's largest and
     smallest temperature; among tied locations the smallest by code point wins
     (Spark compares strings by their UTF-8 bytes, which is code point order).
-    Days whose temperatures are all null give no row.  One aggregation with
-    partial (map-side) combining does all of it.
+    Days whose temperatures are all null give no row.  Readings are first summed up
+    per day and location by hashing; only these few rows are ordered.
     """
     rows = (_clean_temp(landed).where(F.col("temp").isNotNull())
             .select(utc_date("dt").alias("_day"), "temp", F.col(location).alias("_loc")))
-    stats = rows.groupBy("_day").agg(
-        F.avg("temp").alias("avg"),
-        F.min("temp").alias("min_tmp"),
-        F.min(F.struct((-F.col("temp")).alias("t"), F.col("_loc").alias("l"))).alias("_hi"),
-        F.min(F.struct(F.col("temp").alias("t"), F.col("_loc").alias("l"))).alias("_lo"))
+    places = rows.groupBy("_day", "_loc").agg(F.max("temp").alias("max"), F.min("temp").alias("min"),
+                                              F.sum("temp").alias("sum"), F.count("temp").alias("n"))
+    stats = places.groupBy("_day").agg(
+        (F.sum("sum") / F.sum("n")).alias("avg"),
+        F.min("min").alias("min_tmp"),
+        F.min(F.struct((-F.col("max")).alias("t"), F.col("_loc").alias("l"))).alias("_hi"),
+        F.min(F.struct(F.col("min").alias("t"), F.col("_loc").alias("l"))).alias("_lo"))
     return stats.select(F.date_format("_day", "yyyy-MM-dd").alias("day"), "avg", "min_tmp",
                         F.col("_hi.l").alias("max_location"), F.col("_lo.l").alias("min_loc"))
 

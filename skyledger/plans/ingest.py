@@ -31,11 +31,9 @@ from skyledger.session import checkpoint_root, configure
 from skyledger.sources.responses import body_member, flatten_elements, parse_responses, unnest_readings
 from skyledger.sources.store import LandingTable, Ledger
 
-# Readings of one response get ``seq = response_id * SEQ_STRIDE + position``:
-# unique while a response holds fewer than this many hourly elements (a day
-# has 24 hours; the API returns at most a few dozen) and while the product
-# fits a bigint.  Larger response ids fall back to a 64-bit hash of
-# (response_id, position).
+# Readings of one response get ``seq = response_id * SEQ_STRIDE + position``.  A response
+# with more hourly elements (a day has 24 hours), or an id too large for the product,
+# stops the load: another rule for it could repeat a number already given.
 SEQ_STRIDE = 100_000
 
 WINNER_ORDER = ("fetched_at", "response_id", "position")
@@ -83,8 +81,10 @@ def readings_from_responses(decoded: DataFrame) -> DataFrame:
         "locationtime": utc_time_string("dt"),
         "day": utc_day_string("dt"),
         "seq": F.coalesce(
-            F.try_add(F.try_multiply(F.col("response_id"), F.lit(SEQ_STRIDE)), F.col("position").cast("long")),
-            F.xxhash64("response_id", "position")),
+            F.when(F.col("position") < SEQ_STRIDE, F.try_add(
+                F.try_multiply(F.col("response_id"), F.lit(SEQ_STRIDE)), F.col("position").cast("long"))),
+            F.raise_error(F.concat(F.lit("no seq for response "), F.col("response_id"), F.lit(", position "),
+                                   F.col("position"))).cast("long")),
     })
 
 

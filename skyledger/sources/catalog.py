@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sources.responses import parsed_once
+from skyledger.sources.responses import is_single, parsed_once
 
 # The public history endpoint the requests are addressed to; the transport
 # appends the access key, so it is never stored in a column.
@@ -34,8 +34,7 @@ def _coordinate(v: Column, member: str) -> Column:
 def parse_catalogs(catalogs: DataFrame) -> DataFrame:
     """Catalog files with ``_doc``: the body's single JSON value, or NULL."""
     wrapped = catalogs.select("*", parsed_once(F.col("body")).alias("_wrapped"))
-    single = F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
-    return wrapped.withColumn("_doc", F.when(single, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")))
+    return wrapped.withColumn("_doc", F.when(is_single(F.col("_wrapped")), F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")))
 
 
 def read_location_catalog(catalogs: DataFrame):

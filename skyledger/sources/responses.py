@@ -6,9 +6,8 @@ each field be read with a typed path lookup on the executors.
 
 A body *decodes* when, after surrounding white space, it is exactly one valid
 JSON object whose ``hourly`` member is an array (possibly empty).  JSON parsers
-stop after the first value, so the body is wrapped in ``[...]`` and must give an
-array of exactly one object: text trailing the object makes the wrapped text
-invalid or gives a second element.  Repeated member names keep the last value
+stop after the first value, so the body is put in an array with an end mark after
+it: text trailing the object makes the array invalid or moves or hides the mark.  Repeated member names keep the last value
 (``spark.sql.variant.allowDuplicateKeys``, set by :func:`skyledger.session.configure`).
 Each body is parsed exactly once (see :func:`parsed_once`).
 
@@ -20,6 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Follows the body in the array it is parsed in.
+END_MARK = "#end"
+
 # Quarantine reasons.
 NO_BODY = "no_body"
 CORRUPT = "corrupt"
@@ -72,8 +74,14 @@ def evaluated_once(value: Column) -> Column:
 
 
 def parsed_once(text: Column) -> Column:
-    """``text`` inside a one-element JSON array, parsed into a VARIANT exactly once."""
-    return evaluated_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    """``text`` and an end mark in a JSON array, parsed into a VARIANT exactly once."""
+    return evaluated_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))))
+
+
+def is_single(wrapped: Column) -> Column:
+    """Whether the text given to :func:`parsed_once` was one JSON value and nothing else."""
+    return (wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "string").eqNullSafe(END_MARK)
+            & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
 
 
 def is_blank(text: Column) -> Column:
@@ -85,49 +93,22 @@ def body_member(name: str, type_: str) -> Column:
     return F.try_variant_get(F.col("_wrapped"), f"$[0]['{name}']", type_)
 
 
-# Inputs smaller than this many bytes per core are spread before parsing.
-SPREAD_BELOW_BYTES_PER_CORE = 128 * 1024 * 1024
-
-
-def spread_for_parsing(responses: DataFrame) -> DataFrame:
-    """Spread a small archive's bodies over all cores before parsing.
-
-    Parsing costs far more than moving the compressed bodies, and a small
-    archive can be one file with one row group, which one task would parse
-    alone.  The decision uses the optimizer's size estimate of the input: an
-    archive of at least one full file split per core is already read by many
-    tasks and is left as it is, so large inputs are never shuffled here.
-    """
-    try:
-        cores = responses.sparkSession.sparkContext.defaultParallelism
-        estimate = int(str(responses._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        # No plan statistics (for example a remote session): leave the input as it is.
-        return responses
-    if estimate < cores * SPREAD_BELOW_BYTES_PER_CORE:
-        return responses.repartition(cores)
-    return responses
-
-
 def parse_responses(responses: DataFrame, distinct: bool = True) -> DataFrame:
     """Responses with their parsed body and decode outcome.
 
-    Adds ``_wrapped`` (the body inside a one-element JSON array, as VARIANT;
+    Adds ``_wrapped`` (the body and an end mark in a JSON array, as VARIANT;
     read members with :func:`body_member`), ``hourly`` (array of VARIANT, NULL
     unless the body decodes) and ``reason`` (NULL when the body decodes).  Each
-    body is parsed once: the single-value test is a lookup of a second array
-    element, and a valid single value is an object exactly when its text starts
-    with ``{``.
+    body is parsed once: the single-value test looks up the end mark, and a valid
+    single value is an object exactly when its text starts with ``{``.
 
     With ``distinct``, archived copies (equal ``response_id``) are read once.
     Jobs that only need narrow results leave it off and drop the copies from
     their narrow output, so the raw bodies are never shuffled.
     """
-    source = responses.dropDuplicates(["response_id"]) if distinct else spread_for_parsing(responses)
+    source = responses.dropDuplicates(["response_id"]) if distinct else responses
     parsed = source.select("*", parsed_once(F.col("body")).alias("_wrapped"))
-    single_object = (F.col("_wrapped").isNotNull()
-                     & F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
-                     & F.col("body").rlike(r"^\s*\{"))
+    single_object = is_single(F.col("_wrapped")) & F.col("body").rlike(r"^\s*\{")
     # The hourly array holds most of the body; it is extracted once as well.
     hourly = F.when(single_object, F.try_variant_get(F.col("_wrapped"), "$[0].hourly", "array<variant>"))
     parsed = parsed.select("*", evaluated_once(hourly).alias("hourly"))

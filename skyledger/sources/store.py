@@ -34,6 +34,7 @@ class LandingTable:
     key: tuple = ZONE_KEY
     partition_by: str = "day"
     schema: T.StructType = field(default_factory=lambda: LANDING_SCHEMA)
+    name: str | None = None
 
     def exists(self, spark: SparkSession) -> bool:
         return exists(spark, self.path)
@@ -45,19 +46,26 @@ class LandingTable:
         in its properties (``CREATE TABLE IF NOT EXISTS`` never alters an
         existing one).  Returns True when the folder was created.
         """
-        created = False
+        created, self.name = False, name or self.name
         if not self.exists(spark):
             (spark.createDataFrame([], self.schema).write.mode("errorifexists")
              .partitionBy(self.partition_by).parquet(self.path))
             created = True
-        if name:
+        if self.name:
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
             spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
                 f"PARTITIONED BY ({self.partition_by}) LOCATION '{self.path}' "
                 f"TBLPROPERTIES ('{KEY_PROPERTY}' = '{','.join(self.key)}')")
+            self._register_days(spark)
         return created
 
+    def _register_days(self, spark: SparkSession) -> None:
+        """Tell the catalog table, if there is one, of the folder's partitions."""
+        if self.name:
+            spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+            spark.catalog.refreshTable(self.name)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path)
 
@@ -65,12 +73,14 @@ class LandingTable:
         """Append rows in the table's layout, one folder per day."""
         (rows.select(*self.schema.fieldNames()).hint("rebalance", self.partition_by)
          .write.mode("append").partitionBy(self.partition_by).parquet(self.path))
+        self._register_days(rows.sparkSession)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Rewrite exactly the day partitions present in ``rows``; others stay."""
         (rows.select(*self.schema.fieldNames()).hint("rebalance", self.partition_by)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_by).parquet(self.path))
+        self._register_days(rows.sparkSession)
 
 
 @dataclass
@@ -85,4 +95,4 @@ class Ledger:
         return spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(*LEDGER_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.path)
+        rows.select(*LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(self.path)

@@ -39,3 +39,11 @@ def test_request_plan(spark):
     assert row.dt == int(as_of.timestamp()) - 2 * 86400
     assert "lat=1.000000" in row.url and "appid" not in row.url
     assert plan_requests(spark, entries, 0, as_of).count() == 0
+
+
+def test_catalog_with_text_after_the_object_gives_no_rows(spark):
+    good = '{"Dorvakel": {"Position": {"Latitude": 1.0, "Longitude": 2.0}}}'
+    rows = [(i, "x.json", good + end) for i, end in enumerate(["", "]", "] junk", "],[1", ",2"])]
+    entries, bad = read_location_catalog(spark.createDataFrame(rows, "catalog_id long, source string, body string"))
+    assert [r.catalog_id for r in entries.collect()] == [0]
+    assert sorted(r.catalog_id for r in bad.collect()) == [1, 2, 3, 4]

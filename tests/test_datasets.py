@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from skyledger.sources.datasets import read_committed, read_dataset, write_dataset
 from skyledger.sources.store import LandingTable
 
@@ -42,4 +44,7 @@ def test_create_landing_table_only_when_absent(spark, scratch):
     table.append(rows)
     assert table.create(spark) is False
     assert table.read(spark).count() == 1
+    assert spark.table("landing_test").count() == 1
+    table.replace_partitions(rows.withColumn("month", F.lit("Changed")))
+    assert [r.month for r in spark.table("landing_test").collect()] == ["Changed"]
     assert "day" in spark.sql("DESCRIBE TABLE landing_test").toPandas().col_name.tolist()

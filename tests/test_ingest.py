@@ -9,7 +9,8 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans.ingest import ingest_weather_history, run_weather_job
+from skyledger.plans.ingest import ingest_weather_history, readings_from_responses, run_weather_job
+from skyledger.sources.responses import decode_responses
 from skyledger.sources.store import LandingTable, Ledger
 
 T0 = datetime(2024, 5, 1, 6, tzinfo=timezone.utc)
@@ -127,3 +128,11 @@ def test_catalog_to_reports(spark, scratch):
                             f"{scratch}/peaks", f"{scratch}/stats")
     assert sorted(r.day for r in stats.collect()) == ["2024-05-01", "2024-05-02"]
     assert table.read(spark).count() == 2 * 2 * 3
+
+
+def test_response_without_room_for_its_numbers_stops_the_load(spark):
+    row = [(2**62, "job", "a", "Position", 0, T0, 200, body("Z/A", range(2), 280.0))]
+    archived = spark.createDataFrame(row, "response_id long, job_id string, location string, label string, "
+                                          "day_offset long, fetched_at timestamp, status int, body string")
+    with pytest.raises(Exception, match="no seq for response"):
+        readings_from_responses(decode_responses(archived)).select("seq").collect()

@@ -30,6 +30,9 @@ BODIES = [
     '{"a":1},{"hourly":[]}',
     '{"lat":"7.5","timezone":"Z/F","hourly":[{"dt":8,"temp":"301.5"}]}',
     '{"hourly":[]},null',
+    '{"timezone":"Z/G","hourly":[]}]',
+    '{"timezone":"Z/H","hourly":[]}] junk',
+    '{"timezone":"Z/I","hourly":[]}],[1',
 ]
 
 
