@@ -10,13 +10,16 @@ from tokenizers import Tokenizer
 
 # Distinct words whose ids a worker process remembers, about 150 MB at most.
 REMEMBERED_WORDS = 800_000
-WORDS_AT_ONCE = 1000
+WORDS_AT_ONCE = 100
+
+# Spark runs a task per core, so the tokenizers library needs no threads of its own.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 # Where white space surrounds a space, the tokenizer's split depends on what follows.
 _RUN_AROUND_SPACE = re.compile(r"\s (?:\s|$)")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # The tokenizer always splits between letters and these marks.
-_MARKED_WORD = re.compile(r"([^\W\d_]+)([.,!?;:$&%#*|]+)")
+_MARKS = ".,!?;:$&%#*|"
 
 
 def default_vocabulary() -> str:
@@ -58,12 +61,13 @@ class WordwiseEncoder:
         return [b"".join([start, *map(known, own[1:])]) for start, own in zip(first, parts)]
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        # The batch call is the one that skips character offsets.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _after_spaces(self, parts: set[str]) -> dict[str, bytes]:
         """The ids of each part with a space before it."""
-        marked = {part: match for part in parts if (match := _MARKED_WORD.fullmatch(part))}
-        words = {match[1] for match in marked.values()}
+        marked = {part: word for part in parts if (word := part.rstrip(_MARKS)) != part and word.isalpha()}
+        words = set(marked.values())
         found = {word: self.known[word] for word in words if word in self.known}
         plain = [part for part in (parts | words) - marked.keys() - found.keys()]
         single = [part for part in plain if " " not in part]
@@ -73,8 +77,8 @@ class WordwiseEncoder:
             starts = np.flatnonzero(self.after_space[np.frombuffer(ids, "<u4")]) * 4
             found.update(zip(some, (ids[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)]))))
         found.update((part, self._ids(" " + part)) for part in plain if " " in part)
-        marks = {mark: self._ids(mark) for mark in {match[2] for match in marked.values()}}
-        found.update((part, found[match[1]] + marks[match[2]]) for part, match in marked.items())
+        marks = {mark: self._ids(mark) for mark in {part[len(word):] for part, word in marked.items()}}
+        found.update((part, found[word] + marks[part[len(word):]]) for part, word in marked.items())
         return found
 
 
