@@ -83,15 +83,18 @@ def correct_landing(spark: SparkSession, corrections: DataFrame, table: LandingT
     """Apply field corrections, rewriting only the days they touch; returns the ignored ones.
 
     Only the rows at corrected keys are read (their days pruned first), so the
-    work follows the corrections, not the size of the table.  An item created by
-    a correction is stored in the day partition of its key's time unless the
-    corrections set its ``day``.
+    work follows the corrections, not the size of the table.  An item is stored
+    in the day partition of its key's time, so corrections of the partition
+    column are ignored too, with the reason ``partition_column``.
     """
     key = list(table.key)
+    moves = F.col("field").eqNullSafe(table.partition_by)
+    refused = corrections.where(moves).withColumn("reason", F.lit("partition_column"))
+    corrections = corrections.where(~moves)
     wanted = corrections.select(*key).distinct()
     key_day = F.substring(key[0], 1, 10)
     current = _days_of(spark, table, wanted.select(key_day.alias(table.partition_by))).join(wanted, key, "left_semi")
     changed, ignored = ops.apply_corrections(current, corrections, table.key)
     changed = changed.withColumn(table.partition_by, F.coalesce(F.col(table.partition_by), key_day))
     _rewrite_days(spark, table, changed, staging_path)
-    return ignored
+    return ignored.unionByName(refused)

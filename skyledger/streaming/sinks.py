@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.landing import first_per_key
-from skyledger.sources.files import exists, remove_own
+from skyledger.sources.files import exists, glob, remove_own
+
+DONE = "__done"
 
 
 def _touched(spark: SparkSession, sink_path: str, rows: DataFrame, partition_by: str) -> DataFrame | None:
@@ -27,15 +29,37 @@ def _first_write(content: DataFrame, sink_path: str, partition_by: str) -> None:
     content.write.mode("append").partitionBy(partition_by).parquet(sink_path)
 
 
+def _overwrite(spark: SparkSession, staging: str, sink_path: str, partition_by: str) -> None:
+    """Replace the partitions that a staged folder holds, then mark the folder as done."""
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by).parquet(sink_path))
+    spark.range(0).write.parquet(staging + DONE)
+
+
 def _swap_in(spark: SparkSession, content: DataFrame, sink_path: str, partition_by: str) -> None:
     """Stage the new content of the touched partitions, then overwrite just those."""
     staging = f"{sink_path.rstrip('/')}__staging/{uuid.uuid4().hex}"
     content.write.mode("errorifexists").parquet(staging)
-    staged = spark.read.schema(content.schema).parquet(staging)
-    (staged.select(*content.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(sink_path))
-    # The staging folder was made by this call, with a fresh name; nothing reads it any more.
+    _overwrite(spark, staging, sink_path, partition_by)
+    # Both folders were made by this call, with a fresh name; nothing reads them any more.
+    # The mark goes last: without it, a half-removed folder would be swapped in again.
     remove_own(spark, staging)
+    remove_own(spark, staging + DONE)
+
+
+def finish_swap(spark: SparkSession, sink_path: str, partition_by: str) -> None:
+    """Repeat an overwrite that an earlier run began and did not finish.
+
+    An overwrite removes old partitions before it moves the new ones in, so a run
+    that stops in between leaves their rows in the staged folder only.  A sink has
+    one writer, which calls this before it reads the sink.
+    """
+    root = f"{sink_path.rstrip('/')}__staging"
+    done = {path.removesuffix("/_SUCCESS").removesuffix(DONE) for path in glob(spark, f"{root}/*{DONE}/_SUCCESS")}
+    for marker in glob(spark, f"{root}/*/_SUCCESS"):
+        staging = marker.removesuffix("/_SUCCESS")
+        if not staging.endswith(DONE) and staging not in done:
+            _overwrite(spark, staging, sink_path, partition_by)
 
 
 def merge_first_rows(rows: DataFrame, sink_path: str, key, order, partition_by: str) -> None:
@@ -47,6 +71,7 @@ def merge_first_rows(rows: DataFrame, sink_path: str, key, order, partition_by:
     sink scan is pruned to the batch's partitions.
     """
     spark = rows.sparkSession
+    finish_swap(spark, sink_path, partition_by)
     key, order = list(key), list(order)
     batch = first_per_key(rows, key, order)
     if not exists(spark, sink_path):
@@ -67,6 +92,7 @@ def merge_first_rows(rows: DataFrame, sink_path: str, key, order, partition_by:
 def replace_rows(rows: DataFrame, sink_path: str, key, partition_by: str) -> None:
     """Replace the sink rows at ``rows``'s keys (or add them)."""
     spark = rows.sparkSession
+    finish_swap(spark, sink_path, partition_by)
     current = _touched(spark, sink_path, rows, partition_by)
     if current is None:
         _first_write(rows, sink_path, partition_by)
@@ -85,6 +111,7 @@ def merge_peak_rows(rows: DataFrame, sink_path: str, group, value: str, row_key,
     otherwise only the partitions of the changed groups are rewritten.
     """
     spark = rows.sparkSession
+    finish_swap(spark, sink_path, partition_by)
     group, row_key = list(group), list(row_key)
     if not exists(spark, sink_path):
         peaks = rows.groupBy(*group).agg(F.max(value).alias(value))

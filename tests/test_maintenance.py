@@ -58,6 +58,19 @@ def test_corrections_rewrite_only_their_day(spark, scratch):
     assert (row.pressure, row.day, row.seq) == (1000, "2024-03-05", None)
 
 
+def test_a_correction_of_the_day_leaves_one_row_per_key(spark, scratch):
+    table = seeded(spark, scratch)
+    corr = spark.createDataFrame(
+        [(1, "2024-03-01 01:00:00", "Z", "day", "2024-03-09", T0), (2, "2024-03-01 01:00:00", "Z", "temp", "281", T0)],
+        "correction_id long, locationtime string, timezoneloc string, field string, new_value string, "
+        "corrected_at timestamp")
+    ignored = correct_landing(spark, corr, table, f"{scratch}/staging")
+    assert [(r.correction_id, r.reason) for r in ignored.collect()] == [(1, "partition_column")]
+    rows = table.read(spark).where("locationtime = '2024-03-01 01:00:00'").collect()
+    assert [(r.day, r.temp) for r in rows] == [("2024-03-01", Decimal("281"))]
+    assert table.read(spark).count() == 3
+
+
 def test_upsert_rewrites_only_touched_days(spark, scratch):
     table = seeded(spark, scratch)
     untouched = day_files(table, "2024-03-02")

@@ -1,11 +1,14 @@
 """Streaming jobs: late arrivals, restarts and equality with the batch results."""
 
+import shutil
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from skyledger.operators import reports
 from skyledger.operators.landing import insert_if_absent_rows
-from skyledger.streaming import jobs
+from skyledger.streaming import jobs, sinks
 
 STAGED = pa.schema([("seq", pa.int64()), ("location", pa.string()), ("timezoneloc", pa.string()),
                     ("dt", pa.int64()), ("temp", pa.float64())])
@@ -78,3 +81,23 @@ def test_stream_delta_folds_into_landing(spark, scratch):
     land_first_arrivals(spark, delta, table, f"{scratch}/s2")
     got = sorted((r.locationtime, r.seq, r.day) for r in table.read(spark).collect())
     assert got == [("2024-03-01 00:00:00", 5, "2024-03-01"), ("2024-03-02 00:00:00", 6, "2024-03-02")]
+
+
+def test_a_stopped_overwrite_is_finished_by_the_next_merge(spark, scratch, monkeypatch):
+    sink, columns = f"{scratch}/sink", "k string, seq long, day string"
+    sinks.merge_first_rows(spark.createDataFrame([("a", 5, "d1"), ("b", 5, "d1"), ("c", 5, "d2")], columns),
+                           sink, ["k"], ["seq"], "day")
+
+    def stop_after_removal(spark, staging, sink_path, partition_by):
+        shutil.rmtree(f"{sink_path}/day=d1")
+        raise RuntimeError("stopped")
+
+    better = spark.createDataFrame([("a", 1, "d1")], columns)
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "_overwrite", stop_after_removal)
+        with pytest.raises(RuntimeError, match="stopped"):
+            sinks.merge_first_rows(better, sink, ["k"], ["seq"], "day")
+    for _ in range(2):
+        sinks.merge_first_rows(better, sink, ["k"], ["seq"], "day")
+        rows = spark.read.schema(columns).parquet(sink).collect()
+        assert sorted((r.k, r.seq, r.day) for r in rows) == [("a", 1, "d1"), ("b", 5, "d1"), ("c", 5, "d2")]
