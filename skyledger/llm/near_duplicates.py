@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,10 @@ from skyledger.llm.words import Words, hashed_words, mix
 from skyledger.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-LEAST_PERCENT = 85
-# With 24 bands of 5 minima, two sets at similarity 0.85 share no band once in a million pairs.
+# Least similarity of linked documents: in reported groups, and where only one of a group stays.
+REPORTED_PERCENT, DROPPED_PERCENT = 85, 80
+# With 24 bands of 5 minima, two sets at similarity 0.85 share no band once in a million pairs,
+# and at 0.8 once in 14,000.
 BANDS, ROWS = 24, 5
 # Documents and characters that one confirming task compares with as many others.
 BLOCK_DOCUMENTS, BLOCK_CHARS = 512, 8_000_000
@@ -73,33 +75,35 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_chars", "n_shingles", "content", "bands"])
 
 
-def _confirm(key: tuple, table: pa.Table) -> pa.Table:
+def _confirm(least_percent: int) -> Callable:
     """Links between the documents of two blocks (or within one) that a spanning forest needs."""
-    low, high = key[1].as_py(), key[2].as_py()
-    table = table.combine_chunks()
-    ids, blocks = table.column("doc_id").to_pylist(), table.column("block").to_numpy()
-    sets: list[np.ndarray] = []
-    for column in table.column("text").chunks:
-        for _, _, words in hashed_words(column, fold_case=True):
-            sets += shingle_sets(words)
-    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1] if sets else np.zeros(0, np.int64)
-    sizes = np.array([len(s) for s in sets])
-    starts = np.concatenate([[0], np.cumsum(sizes)])
-    marked = np.zeros(len(numbers) + 1, np.int64)
-    group = np.arange(len(ids))
-    links = []
-    for i in np.flatnonzero(blocks == low):
-        own = numbers[starts[i]: starts[i + 1]]
-        marked[own] = 1
-        common = np.add.reduceat(marked[numbers], starts[:-1])
-        marked[own] = 0
-        near = 100 * common >= LEAST_PERCENT * (sizes + sizes[i] - common)
-        near &= (blocks == high) & (group != group[i])
-        for j in np.flatnonzero(near):
-            if group[j] != group[i]:
-                links.append((ids[i], ids[j]))
-                group[group == group[j]] = group[i]
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    def confirm(key: tuple, table: pa.Table) -> pa.Table:
+        low, high = key[1].as_py(), key[2].as_py()
+        table = table.combine_chunks()
+        ids, blocks = table.column("doc_id").to_pylist(), table.column("block").to_numpy()
+        sets: list[np.ndarray] = []
+        for column in table.column("text").chunks:
+            for _, _, words in hashed_words(column, fold_case=True):
+                sets += shingle_sets(words)
+        numbers = np.unique(np.concatenate(sets), return_inverse=True)[1] if sets else np.zeros(0, np.int64)
+        sizes = np.array([len(s) for s in sets])
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        marked = np.zeros(len(numbers) + 1, np.int64)
+        group = np.arange(len(ids))
+        links = []
+        for i in np.flatnonzero(blocks == low):
+            own = numbers[starts[i]: starts[i + 1]]
+            marked[own] = 1
+            common = np.add.reduceat(marked[numbers], starts[:-1])
+            marked[own] = 0
+            near = 100 * common >= least_percent * (sizes + sizes[i] - common)
+            near &= (blocks == high) & (group != group[i])
+            for j in np.flatnonzero(near):
+                if group[j] != group[i]:
+                    links.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return confirm
 
 
 def _candidate_links(texts: DataFrame) -> DataFrame:
@@ -110,7 +114,7 @@ def _candidate_links(texts: DataFrame) -> DataFrame:
             .where("doc_id > pivot").select("doc_id", "pivot").distinct())
 
 
-def _confirmed_links(documents: DataFrame, texts: DataFrame, clusters: DataFrame) -> DataFrame:
+def _confirmed_links(documents: DataFrame, texts: DataFrame, clusters: DataFrame, least_percent: int) -> DataFrame:
     """Compare all documents of each candidate cluster on their full shingle sets, in blocks."""
     members = clusters.join(texts.select(F.col("doc_id").alias("node"), "n_chars"), "node")
     sizes = members.groupBy("component").agg(F.count("*").alias("documents"), F.sum("n_chars").alias("chars"))
@@ -122,11 +126,11 @@ def _confirmed_links(documents: DataFrame, texts: DataFrame, clusters: DataFrame
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("doc_id", "text", "component", "block", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high")))
-    return placed.groupBy("component", "low", "high").applyInArrow(_confirm, "a long, b long")
+    return placed.groupBy("component", "low", "high").applyInArrow(_confirm(least_percent), "a long, b long")
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
-    """Group documents whose sets of 5-word shingles overlap by 85 % or more.
+def near_duplicate_groups(documents: DataFrame, least_percent: int = REPORTED_PERCENT) -> DataFrame:
+    """Group documents whose sets of 5-word shingles overlap by ``least_percent`` or more.
 
     Words are runs of characters other than ASCII white space, with A-Z lower-cased; a
     text of fewer than five words counts as one shingle.  Returns (doc_id, n_shingles,
@@ -150,7 +154,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     copies = stored(shingled.join(contents, "content").select("doc_id", "first").distinct())
     distinct = shingled.join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
     clusters = stored(connected_components(_candidate_links(distinct)))
-    links = _confirmed_links(documents, texts, clusters)
+    links = _confirmed_links(documents, texts, clusters, least_percent)
     groups = connected_components(links.unionAll(copies.where("doc_id > first")))
     component = F.coalesce("component", "doc_id")
     return (texts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -160,12 +164,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
-    return near_duplicate_groups(read_table(spark, root, "documents"))
+    return near_duplicate_groups(read_table(spark, root, "documents"), REPORTED_PERCENT)
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents with one row left of every near-duplicate group, columns unchanged."""
-    dropped = near_duplicate_groups(documents).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
+    """The documents with one row left of every group that overlaps by 80 % or more, columns unchanged."""
+    groups = near_duplicate_groups(documents, DROPPED_PERCENT)
+    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("_dropped"))
     named = documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     kept = named.join(dropped, named["doc_id"] == F.col("_dropped"), "left_anti")
     return kept.unionByName(documents.where("doc_id IS NULL"))

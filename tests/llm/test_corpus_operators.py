@@ -19,7 +19,7 @@ import corpus_pipeline
 from skyledger.llm.graphs import connected_components
 from skyledger.llm.main_text import extract_main_text
 from skyledger.llm.mixing import mix_sources, source_targets
-from skyledger.llm.near_duplicates import near_duplicate_groups
+from skyledger.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from skyledger.llm.neighbours import nearest_vectors
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.quality import resample_documents
@@ -94,6 +94,15 @@ def test_near_duplicates(documents, rows, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_one_of_two_documents_at_similarity_80_percent_stays(spark):
+    own = [f"word{i}" for i in range(94)]
+    edited = [[f"new{i}" if i in places else word for i, word in enumerate(own)] for places in ((), (30, 60), (20, 45, 70))]
+    documents = spark.createDataFrame([(i, " ".join(text), "en", "s", None, "x", 1) for i, text in enumerate(edited)], SCHEMA)
+    # Of 90 shingles each, documents 0 and 1 share 80 of 100 in all, documents 0 and 2 only 75 of 105.
+    assert {r.doc_id for r in without_near_duplicates(documents).collect()} == {0, 2}
+    assert all(r.kept for r in near_duplicate_groups(documents).collect())
+
+
 def test_repeated_passages(documents, rows, empty):
     windows = {}
     for i, text, *_ in rows:
