@@ -22,9 +22,14 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 UNSEEN = frozenset("head script style noscript template title svg iframe object select textarea".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
+# What can stand in a head; any other element, or text, ends an open head.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+TABLE_PARTS = {"caption", "colgroup", "thead", "tbody", "tfoot", "tr", "td", "th", "p"}
 # An opening tag ends an open element of these, as in HTML's rules for omitted end tags.
-CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
-          "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
+CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
+          "colgroup": {"caption", "colgroup", "p"}, "thead": TABLE_PARTS, "tbody": TABLE_PARTS, "tfoot": TABLE_PARTS,
+          "tr": {"caption", "colgroup", "tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"},
+          "option": {"option"}, "optgroup": {"option", "optgroup"}, "rt": {"rt", "rp"}, "rp": {"rt", "rp"}}
 LONG_TEXT = 80
 # What a feature counts in a role that the labelled pages never show it in.
 UNSEEN_COUNT = 0.01
@@ -53,6 +58,8 @@ class PageTree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if self.unseen and tag not in IN_HEAD:
+            self._end_head(anywhere=tag == "body")
         if tag not in INLINE:
             self.lines.append([])
             ended = CLOSES.get(tag, {"p"})
@@ -91,7 +98,17 @@ class PageTree(HTMLParser):
         self.unseen -= sum(self.nodes[i].tag in UNSEEN for i in self.open[depth:])
         del self.open[depth:]
 
+    def _end_head(self, anywhere: bool = False) -> None:
+        """End a head that is the innermost open element, or one that is open anywhere."""
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.nodes[self.open[depth]].tag == "head":
+                self._end(depth)
+            elif not anywhere:
+                break
+
     def handle_data(self, data: str) -> None:
+        if self.unseen and data.strip():
+            self._end_head()
         if not self.unseen:
             self.nodes[self.open[-1]].chars += len(data.strip())
             self.lines[-1].append((self.open[-1], data))

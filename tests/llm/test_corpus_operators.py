@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from skyledger.llm.graphs import connected_components
-from skyledger.llm.main_text import extract_main_text
+from skyledger.llm.main_text import PageTree, extract_main_text, main_text, trained_model
 from skyledger.llm.mixing import mix_sources, source_targets
 from skyledger.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from skyledger.llm.neighbours import nearest_vectors
@@ -236,6 +236,22 @@ def test_main_text(spark):
     assert got[6] == (6, "cut off <")
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body><article><p>The text.</p></article></body></html>",
+    "<html><head><title>T</title><noscript><img src=x>off</noscript><article><p>The text.</p></article></html>",
+    "<head><noscript><style>p {}</style><body><article><p>The text.",
+    "<head><title>T</title>The text.",
+    "<html><head><title>T</title></head><body><article><p>The text.</p></article></body></html>",
+])
+def test_main_text_of_pages_that_leave_out_the_end_of_the_head(page):
+    assert main_text(page, trained_model()) == "The text."
+
+
+def test_table_sections_end_one_another():
+    tree = PageTree("<table><caption>a<thead><tr><th>b<tbody><tr><td>c<tr><td>d<tfoot><tr><td>e</table>")
+    assert [tree.nodes[n.parent].tag for n in tree.nodes if n.tag in ("thead", "tbody", "tfoot")] == ["table"] * 3
+
+
 def test_quality_keeps_good_and_drops_bad_documents(spark, empty):
     rng = random.Random(9)
     rows = [(i, sentence(rng, 80) if i % 4 else sentence(rng, 80).upper().replace(" ", "!! "), "en", "s", None, "x", 1) for i in range(800)]
