@@ -1,4 +1,4 @@
-"""Removal of passages that stand in a corpus more than once, by partitioned suffix trees."""
+"""Removal of passages that stand in a corpus more than once, found by equal hashes of word windows."""
 
 from __future__ import annotations
 
@@ -14,15 +14,15 @@ from skyledger.llm.words import hashed_words
 from skyledger.sources.tables import read_table
 
 WINDOW_WORDS = 35
-# A suffix belongs to the subtree of its first word, or of its first eight words where the
-# one word heads too many suffixes, or else of its whole window.
+# A suffix, cut off at window length, belongs to the group of its first word, or of its first
+# eight words where the one word heads too many suffixes, or else of its whole window.
 PREFIX_WORDS = (1, 8)
-# Suffixes that one task holds of a subtree group, and characters of text that one task reads.
+# Suffixes that one task holds of a group, and characters of text that one task reads.
 GROUP_SUFFIXES, BLOCK_CHARS = 4_000_000, 16_000_000
 
 
 def _suffixes(column: pa.ChunkedArray | pa.Array, window: int) -> Iterator[tuple]:
-    """Per piece of text: its words, each window's path hash and first word, hashes of its prefixes."""
+    """Per piece of text: its words, each window's hash and first word, hashes of its prefixes."""
     for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
         for _, _, words in hashed_words(chunk):
             paths, first = words.windows(window)
@@ -50,7 +50,7 @@ def _prefix_counts(window: int, buckets: int) -> Callable:
 
 
 class _Block:
-    """The suffixes of one block of texts, equal ones merged, dealt to their subtree groups."""
+    """The suffixes of one block of texts, equal ones merged, dealt to their groups."""
 
     def __init__(self, column: pa.ChunkedArray, window: int, crowded: list[np.ndarray]):
         parts = list(_suffixes(column, window))
@@ -81,11 +81,11 @@ class _Block:
         self.bounds = np.append(starts, len(groups))
 
     def members(self, index: int) -> np.ndarray:
-        """Places in ``paths`` of one group's suffixes, in the order of their path hashes."""
+        """Places in ``paths`` of one group's suffixes, in the order of their hashes."""
         return self.dealt[self.bounds[index]: self.bounds[index + 1]]
 
     def repeated_windows(self) -> np.ndarray:
-        """The first words of the windows whose path more than one suffix takes."""
+        """The first words of the windows whose hash more than one suffix has."""
         return self.first[self.order[self.repeated[self.run]]]
 
 
@@ -101,7 +101,7 @@ def _deal(window: int, crowded: list[np.ndarray]) -> Callable:
 
 
 def _branching(key: tuple, table: pa.Table) -> pa.Table:
-    """Mark the suffixes of one subtree group that share a node of window depth with another block's."""
+    """Mark the suffixes of one group whose window hash another block has too."""
     blocks = [np.frombuffer(x, np.uint64) for x in table.column("suffixes").to_pylist()]
     leaves = np.sort(np.concatenate(blocks))
     nodes = np.unique(leaves[1:][leaves[1:] == leaves[:-1]])
@@ -146,11 +146,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     n_removed, text), the kept words joined by one space.  All copies of a passage go,
     also within one document; runs are judged on the input.
 
-    Each word starts a suffix, cut off at window depth.  Suffixes are dealt to subtree
-    groups by prefixes just long enough for a group to fit a task's memory; a tree node
-    at window depth with several leaves is a repeated run.  Path labels are 64-bit
-    hashes within a group.  A block of texts merges its own equal suffixes before the
-    shuffle, so a passage that very many documents share sends one leaf per block.
+    Each word starts a suffix, cut off at ``window`` words and kept as a 64-bit hash of
+    them.  Suffixes are dealt to groups by prefixes just long enough for a group to fit
+    a task's memory; a hash that stands more than once in a group is a repeated run.  A
+    block of texts merges its own equal suffixes before the shuffle, so a passage that
+    very many documents share sends one hash per block.
 
     Null and empty texts have no words and give an empty text.  A repeated row counts as
     a copy.  Extra columns are ignored.
