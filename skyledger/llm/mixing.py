@@ -47,22 +47,30 @@ def _queued(rows: DataFrame) -> DataFrame:
     before = Window.partitionBy("queue").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = (rows.groupBy("queue", "slice").agg(F.sum("size").alias("sum"))
               .select("queue", "slice", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("before")))
-    within = Window.partitionBy("queue", "slice").orderBy("draw", "row").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("queue", "slice").orderBy("draw", "doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, 0)
     return (rows.withColumn("within", F.sum("size").over(within)).join(slices, ["queue", "slice"])
             .withColumn("queued", F.col("before") + F.col("within")).drop("slice", "before", "within"))
 
 
 def _finish(turn: Column) -> Column:
-    """When a document's given turn ends, in virtual time; every source meets its target at 1."""
-    return (F.col("queued") + turn * F.col("source_size")) / F.col("target")
+    """When a document's given turn ends, in virtual time; every source meets its target at 1.
+
+    Null for a source without words, which has no target to meet.
+    """
+    return F.try_divide(F.col("queued") + turn * F.col("source_size"), F.col("target"))
 
 
 def _in_time(finish: Column) -> Column:
-    return finish - F.col("size") / F.col("target") <= 1
+    return finish - F.try_divide("size", "target") <= 1
+
+
+def _turn(finish: Column) -> Column:
+    """A turn's place in the global order; turns that end together go by source, then as shuffled."""
+    return F.struct(finish.alias("finish"), "queue", "draw")
 
 
-def _last_taken(turns: DataFrame, budget: int) -> tuple[float, int]:
-    """The finish time and row of the last turn, in global order, that the budget covers.
+def _last_taken(turns: DataFrame, budget: int) -> tuple[float, int, float]:
+    """The place of the last turn, in global order, that the budget covers.
 
     Turns are summed by ranges of the finish time; only the range in which the budget
     runs out is sorted.
@@ -72,12 +80,12 @@ def _last_taken(turns: DataFrame, budget: int) -> tuple[float, int]:
     ranges = turns.groupBy("range").agg(F.sum("size").alias("sum")).withColumn("total", F.sum("sum").over(sums))
     over = ranges.where(F.col("total") > budget).orderBy("range").first()
     if over is None:
-        return float("inf"), 0
-    order = Window.partitionBy("range").orderBy("finish", "row").rowsBetween(Window.unboundedPreceding, 0)
+        return float("inf"), 0, 0.0
+    order = Window.partitionBy("range").orderBy("finish", "queue", "draw").rowsBetween(Window.unboundedPreceding, 0)
     last = (turns.where(F.col("range") == over["range"]).withColumn("running", F.sum("size").over(order))
             .where(F.col("running") + (over["total"] - over["sum"]) <= budget)
-            .agg(F.max(F.struct("finish", "row"))).first()[0])
-    return (last["finish"], last["row"]) if last else (over["range"] / SLICES, -1)
+            .agg(F.max(_turn(F.col("finish")))).first()[0])
+    return tuple(last) if last else (over["range"] / SLICES, -1, 0.0)
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS,
@@ -94,14 +102,13 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_r
     sources are then taken by finish time until the budget, the size of all documents,
     is used up.  The order depends on ids, texts and the seed only, so reruns agree.
 
-    Null and empty texts have size 0 and are taken as their turn comes.  Rows that repeat
-    queue one behind the other.  A null source is a source.  Extra columns are ignored.
+    Null and empty texts have size 0 and are taken as their turn comes; a source that has
+    no others is taken once.  Rows that repeat queue one behind the other.  A null source is a source.  Extra columns are ignored.
     One row per source, which has a weight of its own, passes through the driver.
     """
     sized = stored(documents.select(
         F.col("doc_id").cast("long"), F.col("source").cast("string"), F.xxhash64("text").alias("text_hash"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.monotonically_increasing_id().alias("row")))
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     sizes = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(sizes, weights, most_repeats)
     sources = documents.sparkSession.createDataFrame(
@@ -112,11 +119,13 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_r
     queue = stored(_queued(rows))
     turns = (queue.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(most_repeats - 1))))
              .withColumn("finish", _finish(F.col("round"))).where(_in_time(F.col("finish"))))
-    time, row = _last_taken(turns, sum(sizes.values()))
+    last = _last_taken(turns, sum(sizes.values()))
+    last = F.struct(*(F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(
+        last, {"finish": "double", "queue": "int", "draw": "double"}.items())))
     copies = F.lit(0).cast("long")
     for turn in range(most_repeats):
         finish = _finish(F.lit(turn))
-        taken = _in_time(finish) & ((finish < time) | ((finish == time) & (F.col("row") <= row)))
+        taken = _in_time(finish) & (_turn(finish) <= last)
         copies += taken.cast("long")
     return (queue.withColumn("copies", F.when(F.col("target") > 0, copies).otherwise(F.lit(1)))
             .select("doc_id", "text_hash", "size", "source_size", "target", "copies",
@@ -125,11 +134,13 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_r
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, columns unchanged."""
-    taken = (mix_sources(documents).where("copies > 0").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-             .agg(F.max("copies").cast("int").alias("_copies")))
-    return (documents.join(taken, documents["doc_id"].eqNullSafe(F.col("_id"))
-                           & (F.xxhash64(documents["text"]) == F.col("_hash")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns))
+    taken = (mix_sources(documents).where("copies > 0").groupBy("doc_id", "text_hash")
+             .agg(F.max("copies").cast("int").alias("copies")))
+    rows = documents.select(F.struct("*").alias("document"))
+    same = (F.col("document.doc_id").eqNullSafe(taken["doc_id"])
+            & (F.xxhash64("document.text") == taken["text_hash"]))
+    return (rows.join(taken, same).select("document", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+            .select("document.*"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
