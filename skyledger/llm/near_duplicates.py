@@ -168,9 +168,11 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents with one row left of every group that overlaps by 80 % or more, columns unchanged."""
-    groups = near_duplicate_groups(documents, DROPPED_PERCENT)
-    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("_dropped"))
-    named = documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    kept = named.join(dropped, named["doc_id"] == F.col("_dropped"), "left_anti")
-    return kept.unionByName(documents.where("doc_id IS NULL"))
+    """The documents with one row left of every group that overlaps by 80 % or more, columns unchanged.
+
+    Rows are told apart by their place in the input, so unlike texts under one doc_id, or
+    under none, all stay.  Of repeated rows one stays.
+    """
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("document")))
+    groups = near_duplicate_groups(rows.select("doc_id", "document.text"), DROPPED_PERCENT)
+    return rows.join(groups.where("NOT kept"), "doc_id", "left_anti").select("document.*")
