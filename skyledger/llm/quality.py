@@ -88,6 +88,7 @@ def _good_labels(labels: DataFrame) -> DataFrame:
 
 def fit_importance(documents: DataFrame, labelled: DataFrame) -> ImportanceModel:
     """Fit both n-gram models: the raw one to all documents, the target one to the good labelled ones."""
+    documents = documents.select("doc_id", "text")
     marked = documents.join(F.broadcast(labelled), documents["doc_id"] == labelled["_id"], "left").select(
         "text", F.coalesce("_good", F.lit(False)).alias("good"))
     parts = (marked.mapInArrow(_count, "chunk int, raw binary, target binary")

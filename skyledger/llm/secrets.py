@@ -5,14 +5,17 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.llm.storage import stored
 from skyledger.llm.words import hashed_words
@@ -61,9 +64,12 @@ def base_spans(text: str, long_runs: bool = True) -> list[tuple[int, int, int, i
 
 def opaque_spans(text: str, known: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
     """Random-looking values outside the known spans."""
+    starts = [start for start, *_ in known]
+    # How far the spans up to each one reach.
+    reach = [0, *accumulate((end for _, end, *_ in known), max)]
     return [(m.start(), m.end(), 3, m.start()) for m in OPAQUE.finditer(text)
             if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and _entropy(m[0]) >= LEAST_ENTROPY
-            and not any(start < m.end() and m.start() < end for start, end, *_ in known)]
+            and reach[bisect_left(starts, m.end())] <= m.start()]
 
 
 def written(spans: list[tuple[int, int, int, int]]) -> str:
@@ -131,17 +137,35 @@ def find_secrets(documents: DataFrame, owner: str = "source", repository: str =
             .withColumn("spans", F.coalesce("spans", F.array().cast(judged.schema["spans"].dataType))))
 
 
+@F.arrow_udf(T.StringType())
+def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text with asterisks in place of the values in its spans, which go by their start."""
+    masked = []
+    for text, own in zip(texts.to_pylist(), spans.to_pylist()):
+        parts, at = [], 0
+        for span in own or ():
+            start = max(at, span["value_start"])
+            if start < span["end"]:
+                parts += [text[at:start], "*" * (span["end"] - start)]
+                at = span["end"]
+        masked.append(None if text is None else "".join([*parts, text[at:]]))
+    return pa.array(masked, pa.string())
+
+
 def without_live_secrets(documents: DataFrame) -> DataFrame:
     """The documents with asterisks in place of every credential that isn't a widely copied example."""
-    live = (find_secrets(documents).withColumn("_live", F.filter("spans", lambda span: ~span.widespread))
-            .where(F.size("_live") > 0).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_live")
-            .dropDuplicates(["_id", "_hash"]))
-    joined = documents.join(live, documents["doc_id"].eqNullSafe(F.col("_id"))
-                            & (F.xxhash64(documents["text"]) == F.col("_hash")), "left")
-    masked = F.aggregate("_live", F.col("text"), lambda text, span: F.overlay(
-        text, F.repeat(F.lit("*"), span.end - span.value_start), span.value_start + 1))
-    return joined.withColumn("text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(masked)) \
-        .select(*documents.columns)
+    live = (find_secrets(documents).withColumn("live", F.filter("spans", lambda span: ~span.widespread))
+            .where(F.size("live") > 0).select("doc_id", "text_hash", F.array_sort(F.transform(
+                "live", lambda span: F.struct(span.value_start.alias("value_start"), span.end.alias("end")))).alias("live"))
+            .dropDuplicates(["doc_id", "text_hash"]))
+    rows = documents.select(F.struct("*").alias("document"))
+    same = (F.col("document.doc_id").eqNullSafe(live["doc_id"])
+            & (F.xxhash64("document.text") == live["text_hash"]))
+    # Only texts with credentials in use go through Python.
+    masked = _masked(F.when(F.col("live").isNotNull(), F.col("document.text")), F.col("live"))
+    return (rows.join(live, same, "left").withColumn("masked", masked)
+            .select(F.col("document").withField("text", F.coalesce("masked", "document.text")).alias("document"))
+            .select("document.*"))
 
 
 def secret_report(spark: SparkSession, root: str) -> DataFrame:

@@ -18,13 +18,13 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from skyledger.llm.graphs import connected_components
 from skyledger.llm.main_text import PageTree, extract_main_text, main_text, trained_model
-from skyledger.llm.mixing import mix_sources, source_targets
+from skyledger.llm.mixing import mix_sources, mixed_documents, source_targets
 from skyledger.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from skyledger.llm.neighbours import nearest_vectors
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.quality import resample_documents
 from skyledger.llm.repeats import remove_repeated_passages
-from skyledger.llm.secrets import find_secrets, without_live_secrets
+from skyledger.llm.secrets import find_secrets, opaque_spans, without_live_secrets
 from skyledger.llm.token_files import read_token_files, with_starts, write_token_files
 from skyledger.llm.top_scores import highest_scores
 
@@ -171,6 +171,21 @@ def test_secrets(spark, empty):
     assert find_secrets(empty).count() == 0
 
 
+def test_opaque_spans_stay_clear_of_known_ones():
+    rng = random.Random(3)
+    for _ in range(50):
+        text = " ".join(rng.choice(["x", "".join(rng.choices("abcXYZ0189", k=24))]) for _ in range(30))
+        known = sorted((start, start + rng.randint(1, 60), 0, start) for start in rng.choices(range(len(text)), k=5))
+        free = [s for s in opaque_spans(text, []) if not any(a < s[1] and s[0] < b for a, b, *_ in known)]
+        assert opaque_spans(text, known) == free
+
+
+def test_masking_overlapping_secrets(spark):
+    text = "token=" + "0af1" * 8 + " end"  # made-up credential, found as an assignment and as a hex value
+    rows = [(1, text, "en", "one", None, "x", 1)]
+    assert without_live_secrets(spark.createDataFrame(rows, SCHEMA)).first().text == "token=" + "*" * 32 + " end"
+
+
 def test_source_targets():
     assert source_targets({"a": 100, "b": 100, None: 100}) == pytest.approx({"a": 187.5, "b": 75, None: 37.5})
     assert source_targets({"a": 10, "b": 100, "c": 100}) == pytest.approx({"a": 30, "b": 120, "c": 60})
@@ -190,6 +205,15 @@ def test_mix_meets_targets(spark, empty):
     assert mix_sources(empty).count() == 0
 
 
+def test_mix_with_sources_without_words(spark):
+    rows = [(i, "one two three" if i < 50 else [None, "", " \t"][i % 3], "en", "full" if i < 50 else "void", None, "x", 1) for i in range(80)]
+    got = {r.doc_id: r for r in mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(got) == 80 and all((got[i].size, got[i].taken, got[i].target) == (0, 0, 0.0) for i in range(50, 80))
+    assert sum(got[i].taken for i in range(50)) == pytest.approx(150, abs=3)
+    void = spark.createDataFrame(rows[50:], SCHEMA)
+    assert [r.taken for r in mix_sources(void).collect()] == [0] * 30 and mixed_documents(void).count() == 30
+
+
 def vectors(spark, count):
     rng = np.random.default_rng(4)
     rows = [(i, rng.normal(size=16).tolist(), "x") for i in range(count)]
@@ -263,6 +287,24 @@ def test_quality_keeps_good_and_drops_bad_documents(spark, empty):
     assert resample_documents(empty, labels.limit(0)).count() == 0
 
 
+def test_unlike_texts_under_one_id_stay(spark):
+    rng = random.Random(6)
+    texts = [sentence(rng, 40) for _ in range(3)]
+    rows = [(i, text, "en", "s", None, "x", 1) for i, text in [(1, texts[0]), (1, texts[1]), (2, texts[1]), (None, texts[2]), (None, texts[2]), (3, None)]]
+    kept = without_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.text or "" for r in kept) == ["", *sorted(texts)]
+
+
+def test_pipeline_stages_with_clashing_columns(spark, documents, scratch):
+    spark.createDataFrame([(0, 1, 0), (1, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    names = ["_good", "_quality", "_id", "_dropped", "_live", "_copy", "document", "size", "row", "live", "target", "copies", "text_hash", "score", "key"]
+    wide = documents.limit(12).select("*", *[F.lit(7).alias(name) for name in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, wide, scratch)
+        assert result.columns == wide.columns and all(r[name] == 7 for r in result.collect() for name in names)
+    assert corpus_pipeline.pack(spark, wide, scratch).count() > 0
+
+
 def test_pipeline_stages_keep_the_columns(spark, documents, rows, scratch):
     spark.createDataFrame([(0, 1, 0), (1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
