@@ -126,7 +126,7 @@ def _pack(vocabulary: str, end_id: int) -> Callable:
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 rows = batch.slice(first, TEXTS_AT_ONCE)
-                for doc_id, ids in zip(rows.column("doc_id").to_pylist(), own.encode(rows.column("text").to_pylist())):
+                for doc_id, ids in zip(rows.column("doc_id").to_pylist(), own.encode(rows.column("text"))):
                     packer.add(doc_id, 0, ids + end, len(ids) // 4 + 1)
                 yield packer.take()
         packer.leave()

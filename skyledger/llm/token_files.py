@@ -33,7 +33,7 @@ def _encode(vocabulary: str, end_id: int) -> Callable:
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 rows = batch.slice(start, TEXTS_AT_ONCE)
-                ids = [x + end for x in own.encode(rows.column("text").to_pylist())]
+                ids = [x + end for x in own.encode(rows.column("text"))]
                 sizes = np.array([len(x) // 4 for x in ids])
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
