@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +49,27 @@ def is_empty(c, data_type: T.DataType) -> Column:
     return col.isNull()
 
 
+def prune_value(c, data_type: T.DataType) -> Column:
+    """The value without what counts as empty at any depth, or NULL when nothing is left.
+
+    Empty members of an object become NULL, empty elements of a list and entries of a map
+    go.  An object, list or map that this leaves without values is empty itself.
+    """
+    if isinstance(data_type, T.StructType):
+        fields = data_type.fields
+        pruned = F.struct(*[prune_value(as_column(c).getField(f.name), f.dataType).alias(f.name) for f in fields])
+        # The one-element list gives the pruned object a name, so it isn't written out for every member.
+        return F.get(F.transform(F.array(pruned), lambda whole: F.when(
+            reduce(or_, [whole.getField(f.name).isNotNull() for f in fields], F.lit(False)), whole)), 0)
+    if isinstance(data_type, T.ArrayType):
+        left = F.filter(F.transform(as_column(c), lambda x: prune_value(x, data_type.elementType)), lambda x: x.isNotNull())
+        return F.get(F.transform(F.array(left), lambda x: F.when(F.size(x) > 0, x)), 0)
+    if isinstance(data_type, T.MapType):
+        left = F.map_filter(F.transform_values(as_column(c), lambda _, x: prune_value(x, data_type.valueType)), lambda _, x: x.isNotNull())
+        return F.get(F.transform(F.array(left), lambda x: F.when(F.size(x) > 0, x)), 0)
+    return blank_empty(c, data_type)
+
+
 def blank_empty(c, data_type: T.DataType) -> Column:
     """The value, or NULL when it is empty in the sense of :func:`is_empty`."""
     return F.when(is_empty(c, data_type), F.lit(None).cast(data_type)).otherwise(as_column(c))

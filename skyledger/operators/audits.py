@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import month_name, utc_day_string, utc_time_string
-from skyledger.operators.landing import ZONE_KEY
+from skyledger.functions.values import to_landing_decimal
+from skyledger.operators.landing import ZONE_KEY, with_locationtime
 
 NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"
@@ -62,6 +63,33 @@ def unfinished_loads(landed: DataFrame, ledger: DataFrame) -> DataFrame:
     return per_job.join(ledger.select("job_id"), "job_id", "left_anti")
 
 
+def revised_readings(landed: DataFrame, staged: DataFrame) -> DataFrame:
+    """Landed temperatures that the latest fetch of the same city and hour contradicts or fills in.
+
+    The latest staged reading with a temperature counts (by ``fetched_at``, then ``seq``);
+    earlier ones that differed don't.  Latest readings are picked before the join, so an
+    hour that was fetched very often is one row there.
+    """
+    city = [*ZONE_KEY, "location"]
+    candidates = with_locationtime(staged).withColumn("temp", to_landing_decimal("temp")).where("temp IS NOT NULL")
+    latest = candidates.groupBy(*city).agg(F.max(F.struct("fetched_at", "seq", "temp", "job_id")).alias("latest"))
+    return (landed.select(*city, F.col("temp").alias("landed_temp")).join(latest, city)
+            .where(~F.col("landed_temp").eqNullSafe(F.col("latest.temp")))
+            .select(*city, "landed_temp", F.col("latest.temp").alias("latest_temp"),
+                    F.col("latest.job_id").alias("latest_job_id"), F.col("latest.fetched_at").alias("latest_fetched_at")))
+
+
+REVISED_READINGS_SQL = """
+WITH latest AS (
+  SELECT strftime(make_timestamp(dt * 1000000), '%Y-%m-%d %H:%M:%S') AS locationtime, timezoneloc, location,
+         round(temp, 10)::DECIMAL(38,10) AS latest_temp, job_id AS latest_job_id, fetched_at AS latest_fetched_at
+  FROM hourly_readings WHERE isfinite(temp)
+  QUALIFY row_number() OVER (PARTITION BY dt, timezoneloc, location ORDER BY fetched_at DESC, seq DESC) = 1)
+SELECT l.locationtime, l.timezoneloc, l.location, l.temp AS landed_temp, latest_temp, latest_job_id, latest_fetched_at
+FROM landed_readings l JOIN latest USING (locationtime, timezoneloc, location)
+WHERE l.temp IS DISTINCT FROM latest_temp
+"""
+
 LANDING_KEY_AUDIT_SQL = """
 WITH k AS (
   SELECT locationtime, timezoneloc, count(*) AS rows,

@@ -306,7 +306,7 @@ WHERE EXISTS (SELECT 1 FROM reading_corrections c
 """
 
 
-def _update_field_sql() -> str:
+def _update_field_sql(columns: str) -> str:
     names = [f for f in LANDING_SCHEMA.fields if f.name not in ZONE_KEY]
 
     def duck_type(dt):
@@ -337,11 +337,13 @@ t AS (SELECT coalesce(l.locationtime, w.locationtime) AS locationtime,
   {pick}
   FROM landed_readings l FULL OUTER JOIN w
   ON l.locationtime = w.locationtime AND l.timezoneloc = w.timezoneloc)
-SELECT locationtime, timezoneloc, seq, temp, feels_like, humidity, pressure, weather_main, rain_1h FROM t
+SELECT {columns} FROM t
 """
 
 
-UPDATE_FIELD_SQL = _update_field_sql()
+UPDATE_FIELD_SQL = _update_field_sql("locationtime, timezoneloc, seq, temp, feels_like, humidity, pressure, weather_main, rain_1h")
+CORRECTED_TABLE_SQL = _update_field_sql(
+    "locationtime, timezoneloc, location, seq, temp, feels_like, humidity, pressure, weather_main, rain_1h")
 
 
 def _ignored_corrections_sql() -> str:

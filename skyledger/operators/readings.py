@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.times import last_month_label, month_name, today_label, utc_time_string
-from skyledger.functions.values import blank_empty, to_landing_decimal
+from skyledger.functions.values import blank_empty, prune_value, to_landing_decimal
 
 # Columns that identify an arrival rather than a reading; two readings are the
 # same reading when everything else is equal.
@@ -45,6 +45,26 @@ def prune_empty(readings: DataFrame, keep=("seq",)) -> DataFrame:
         for f in readings.schema.fields])
 
 
+def nested_items(readings: DataFrame) -> DataFrame:
+    """Readings as nested items: seq, wind, a list of weather conditions and precipitation by kind."""
+    return readings.select(
+        "seq",
+        F.struct(F.col("wind_speed").alias("speed"), F.col("wind_deg").alias("deg"), F.col("wind_gust").alias("gust")).alias("wind"),
+        F.array(F.struct(*[F.col(f"weather_{name}").alias(name) for name in ("id", "main", "description", "icon")])).alias("weather"),
+        F.struct(F.struct(F.col("rain_1h").alias("amount")).alias("rain"),
+                 F.struct(F.col("snow_1h").alias("amount")).alias("snow")).alias("precipitation"))
+
+
+def prune_nested(items: DataFrame, keep=("seq",)) -> DataFrame:
+    """Remove empty values at every depth, and the objects and lists that this leaves empty.
+
+    Empty are null, the empty string, zero and false; NaN and strings of spaces stay.
+    Columns in ``keep`` are untouched.  Pruning again changes nothing.
+    """
+    return items.select(*[
+        F.col(f.name) if f.name in keep else prune_value(f.name, f.dataType).alias(f.name) for f in items.schema.fields])
+
+
 def double_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
 

@@ -26,10 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_day_string, utc_time_string
-from skyledger.operators.landing import first_per_key, to_landing_rows
-from skyledger.session import checkpoint_root, configure
+from skyledger.operators.landing import ZONE_KEY, first_per_key, to_landing_rows
+from skyledger.plans.publish import publish_daily_stats, publish_monthly_peaks
+from skyledger.session import checkpoint_root, configure, new_run_dir
+from skyledger.sources.catalog import history_url, plan_requests, read_location_catalog
+from skyledger.sources.fetch import archive_responses, fetch_answers, fetch_responses, replayed_answer
 from skyledger.sources.responses import body_member, flatten_elements, parse_responses, unnest_readings
+from skyledger.sources.rewrites import finish_rewrites
 from skyledger.sources.store import LandingTable, Ledger
+from skyledger.sources.tables import read_table
 
 # Readings of one response get ``seq = response_id * SEQ_STRIDE + position``.  A response
 # with more hourly elements (a day has 24 hours), or an id too large for the product,
@@ -38,6 +43,9 @@ SEQ_STRIDE = 100_000
 
 WINNER_ORDER = ("fetched_at", "response_id", "position")
 
+ARCHIVED_ANSWERS = ("response_id long, job_id string, location string, label string, day_offset long, url string, "
+                    "fetched_at timestamp, status int, body string, error string")
+
 
 @dataclass
 class IngestResult:
@@ -91,14 +99,11 @@ def readings_from_responses(decoded: DataFrame) -> DataFrame:
 def new_landing_rows(spark: SparkSession, readings: DataFrame, landing: LandingTable) -> DataFrame:
     """The winning reading of every key that the landing table lacks, in its layout.
 
-    Only the landing partitions of the days being loaded are compared: the
-    semi-join on ``day`` lets Spark prune the landing scan to those folders.
+    Only the landing partitions that can hold the loaded keys are compared.
     """
     key = list(landing.key)
     winners = first_per_key(readings, key, WINNER_ORDER)
-    touched_days = readings.select("day").distinct()
-    landed_keys = (landing.read(spark).select(*key, "day")
-                   .join(touched_days, "day", "left_semi").drop("day"))
+    landed_keys = landing.rows_of_keys(spark, readings).select(*key)
     fresh = winners.join(landed_keys, key, "left_anti")
     return to_landing_rows(fresh)
 
@@ -114,6 +119,7 @@ def ingest_weather_history(spark: SparkSession, responses: DataFrame, landing: L
     """
     configure(spark)
     checkpoint_root(spark)
+    finish_rewrites(spark, landing)
     started_at = datetime.now(timezone.utc)
     todo = pending_responses(spark, responses, ledger)
     parsed = decode_once(todo)
@@ -144,14 +150,44 @@ def run_weather_job(spark: SparkSession, responses: DataFrame, landing: LandingT
 
     Returns the published daily statistics, read back.
     """
-    from skyledger.plans.publish import publish_daily_stats, publish_monthly_peaks
-
     ingest_weather_history(spark, responses, landing, ledger, quarantine_path, staging_path)
     stored = landing.read(spark)
     publish_monthly_peaks(stored, peaks_path)
     return publish_daily_stats(stored, stats_path)
 
 
+def ingest_reconciliation(responses: DataFrame, landed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What became of every response and reading of the jobs that the ledger lacks, one row per job.
+
+    A reading is ``keyless`` (no zone or time), ``stored_before`` (its key was landed
+    already), ``landed`` (the first of its key) or ``outrun`` by the first one.  Readings
+    are counted per key and job before they meet the landing table, so copies and hot
+    keys shrink first.
+    """
+    pending = responses.join(ledger.select("job_id"), "job_id", "left_anti")
+    parsed = decode_once(pending)
+    per_job = (parsed.groupBy("job_id", "response_id").agg(F.max(F.col("reason").isNotNull().cast("long")).alias("bad"))
+               .groupBy("job_id").agg(F.count("*").alias("responses"), F.sum("bad").alias("quarantined")))
+    readings = (unnest_readings(parsed.where("reason IS NULL"))
+                .select("job_id", "fetched_at", "response_id", "position", "timezoneloc", utc_time_string("dt").alias("locationtime"))
+                .dropDuplicates(["response_id", "position"]))
+    order = F.struct("fetched_at", "response_id", "position")
+    per_key = readings.groupBy("job_id", *ZONE_KEY).agg(F.count("*").alias("readings"), F.min(order).alias("first"))
+    keyed = per_key.where("timezoneloc IS NOT NULL AND locationtime IS NOT NULL")
+    winners = keyed.groupBy(*ZONE_KEY).agg(F.min("first").alias("winner"))
+    keys = winners.join(landed.select(*ZONE_KEY, F.lit(True).alias("was_landed")), list(ZONE_KEY), "left")
+    before = F.col("was_landed").isNotNull()
+    won = (~before & (F.col("first") == F.col("winner"))).cast("long")
+    fates = keyed.join(keys, list(ZONE_KEY)).groupBy("job_id").agg(
+        F.sum(won).alias("landed"), F.sum(F.when(before, F.col("readings")).otherwise(0)).alias("stored_before"),
+        F.sum(F.when(before, 0).otherwise(F.col("readings") - won)).alias("outrun"))
+    totals = per_key.groupBy("job_id").agg(F.sum("readings").alias("readings"), F.sum(
+        F.when(F.col("timezoneloc").isNull() | F.col("locationtime").isNull(), F.col("readings")).otherwise(0)).alias("keyless"))
+    counts = ["responses", "quarantined", "readings", "landed", "stored_before", "outrun", "keyless"]
+    return (per_job.join(totals, "job_id", "left").join(fates, "job_id", "left")
+            .select("job_id", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts]))
+
+
 def fetch_to_archive(spark: SparkSession, catalogs: DataFrame, transport, job_id: str, days: int,
                      as_of: datetime, archive_path: str, partitions: int | None = None,
                      first_response_id: int = 1) -> DataFrame:
@@ -161,11 +197,50 @@ def fetch_to_archive(spark: SparkSession, catalogs: DataFrame, transport, job_id
     per job) and the archived rows are returned, so later steps never call the
     transport again.  Entries without coordinates are not requested.
     """
-    from skyledger.sources.catalog import plan_requests, read_location_catalog
-    from skyledger.sources.fetch import archive_responses, fetch_responses
-
     configure(spark)
     entries, _bad_files = read_location_catalog(catalogs)
     requests = plan_requests(spark, entries, days, as_of)
     archive_responses(fetch_responses(requests, transport, job_id, partitions, first_response_id), archive_path)
     return spark.read.parquet(archive_path).where(F.col("job_id") == job_id)
+
+
+def replay_requests(spark: SparkSession, responses: DataFrame, catalogs: DataFrame, archive_path: str) -> DataFrame:
+    """Send every archived request again, answered from the archive, and archive the answers anew.
+
+    This runs the whole fetch without a network: to try out a change, or to condense an
+    archive to the last answer of each request.  A request is a distinct job, place and
+    day whose place a catalog lists with both coordinates.  Returns a row per request,
+    read back from the new archive: its answer and, if that decodes, its ``hourly_count``.
+    """
+    configure(spark)
+    request = ["job_id", "location", "label", "day_offset"]
+    entries, _bad_files = read_location_catalog(catalogs)
+    places = (entries.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+              .groupBy("location", "label").agg(F.min(F.struct("latitude", "longitude")).alias("place")))
+    # Which attempt counts is settled without the bodies.
+    latest = responses.groupBy(*request).agg(
+        F.max(F.struct("fetched_at", "response_id")).alias("attempt"), F.max_by("dt", F.struct("fetched_at", "response_id")).alias("dt"))
+    requests = latest.join(places, ["location", "label"]).select(
+        *request, "attempt.response_id", "attempt.fetched_at",
+        history_url(F.col("place.latitude"), F.col("place.longitude"), F.col("dt")).alias("url"))
+    answers = (responses.join(requests, [*request, "response_id", "fetched_at"])
+               .select(*request, "response_id", "url", F.struct("status", "body", "error").alias("answer"))
+               .dropDuplicates(["response_id"]))
+    archive_responses(fetch_answers(answers, replayed_answer, "answer").drop("answer"), archive_path)
+    archived = parse_responses(spark.read.schema(ARCHIVED_ANSWERS).parquet(archive_path), distinct=False)
+    return archived.select(*request, "status", "body", "error",
+                           F.when(F.col("reason").isNull(), F.size("hourly")).alias("hourly_count"))
+
+
+def replay_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the requests of the whole archive into a fresh one."""
+    return replay_requests(spark, read_table(spark, root, "api_responses"), read_table(spark, root, "location_catalogs"),
+                           f"{new_run_dir(spark, 'replay')}/archive")
+
+
+def ingest_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Account for the jobs that an ingestion of the archive would load."""
+    configure(spark)
+    checkpoint_root(spark)
+    return ingest_reconciliation(read_table(spark, root, "api_responses"), read_table(spark, root, "landed_readings"),
+                                 read_table(spark, root, "load_ledger"))

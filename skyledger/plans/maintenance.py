@@ -1,43 +1,31 @@
 """Changing the landing table in place: first-writer appends, staged job loads,
-upserts and field corrections.
-
-Parquet cannot update rows, so a change rewrites whole day partitions: the new
-content of every touched day is computed, written to a fresh staging folder
-(which also cuts the read of the table being replaced out of the plan; it is
-not partitioned, so it costs one plain write), and then swapped in with a
-dynamic partition overwrite.  Untouched days are never
-read or written.
+folding in a stream's delta, new fields, upserts and field corrections.
+
+Changes of stored rows rewrite whole day partitions through
+:mod:`skyledger.sources.rewrites`, which survives a stop at any point.  Untouched
+days are never read or written.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from skyledger.functions.times import utc_day_string
+from skyledger.functions.times import utc_time_string
+from skyledger.functions.values import LANDING_DECIMAL, to_landing_decimal
 from skyledger.operators import landing as ops
+from skyledger.operators.readings import double_columns
+from skyledger.plans.publish import publish_daily_stats, publish_monthly_peaks
 from skyledger.session import checkpoint_root
+from skyledger.sources.datasets import write_dataset
+from skyledger.sources.rewrites import finish_rewrites, replace_rows
 from skyledger.sources.store import LandingTable, Ledger
 
 
-def _rewrite_days(spark: SparkSession, table: LandingTable, changed: DataFrame, staging_path: str) -> None:
-    """Replace the rows at ``changed``'s keys, rewriting only the touched days."""
-    key = list(table.key)
-    touched = changed.select(table.partition_by).distinct()
-    current = table.read(spark).join(touched, table.partition_by, "left_semi")
-    kept = current.join(changed.select(*key), key, "left_anti")
-    content = kept.unionByName(changed.select(*table.schema.fieldNames()))
-    content.write.mode("errorifexists").parquet(staging_path)
-    table.replace_partitions(spark.read.schema(table.schema).parquet(staging_path))
-
-
-def _days_of(spark: SparkSession, table: LandingTable, days: DataFrame) -> DataFrame:
-    """The table's rows on the given days; the semi-join prunes the scan to those folders."""
-    return table.read(spark).join(days.distinct(), table.partition_by, "left_semi")
-
-
 def land_first_arrivals(spark: SparkSession, staged: DataFrame, table: LandingTable,
                         staging_path: str) -> DataFrame:
     """Append the first arrival of every staged key the table lacks.
@@ -46,14 +34,49 @@ def land_first_arrivals(spark: SparkSession, staged: DataFrame, table: LandingTa
     chosen rows as staged (NaN temperatures kept), read from the staging folder
     written before the append, so they do not change once the table holds them.
     """
-    staged_days = staged.select(utc_day_string("dt").alias(table.partition_by))
-    chosen = ops.insert_if_absent(staged, _days_of(spark, table, staged_days), table.key)
+    finish_rewrites(spark, table)
+    keys = staged.select(utc_time_string("dt").alias(table.key[0]))
+    chosen = ops.insert_if_absent(staged, table.rows_of_keys(spark, keys), table.key)
     chosen.write.mode("errorifexists").parquet(staging_path)
     chosen = spark.read.schema(chosen.schema).parquet(staging_path)
     table.append(ops.to_landing_rows(chosen))
     return chosen
 
 
+def fold_delta(spark: SparkSession, table: LandingTable, delta_path: str, staging_path: str) -> DataFrame:
+    """Move what a landing stream has gathered into the table's day partitions; returns the rows added.
+
+    Run it while the stream is stopped.  A key that the table has keeps its row, so a run
+    that stopped part-way is simply repeated.  The delta is emptied last, when the table
+    holds its rows; days without new rows aren't touched.
+    """
+    delta = spark.read.parquet(delta_path)
+    added = land_first_arrivals(spark, delta, table, staging_path)
+    spark.createDataFrame([], delta.schema).write.mode("overwrite").parquet(delta_path)
+    return added
+
+
+def widen_landing(spark: SparkSession, staged: DataFrame, table: LandingTable, fields: tuple[str, ...],
+                  staging_path: str) -> LandingTable:
+    """Add fields of staged readings to the table and fill them for rows already landed.
+
+    A landed row takes all the fields from one staged reading: the first that arrived
+    for its key and its city.  Days without such readings keep their files, in which the
+    new columns read as null.  Returns the table with its wider schema.
+    """
+    types = {name: LANDING_DECIMAL if name in double_columns(staged) else staged.schema[name].dataType for name in fields}
+    columns = table.schema.fields + [T.StructField(name, types[name]) for name in fields if name not in table.schema.names]
+    wide = replace(table, schema=T.StructType(columns))
+    finish_rewrites(spark, wide)
+    city = list(dict.fromkeys([*table.key, "location"]))
+    values = [(to_landing_decimal(name) if types[name] == LANDING_DECIMAL else F.col(name)).alias(f"new_{name}") for name in fields]
+    donors = ops.first_per_key(ops.with_locationtime(staged).select(*city, "seq", *values), city, ("seq",)).drop("seq")
+    filled = wide.read(spark).join(donors, city).select(
+        *(F.col(f"new_{name}" if name in fields else name).alias(name) for name in wide.schema.names))
+    replace_rows(spark, wide, filled, staging_path)
+    return wide
+
+
 def load_staged_jobs(spark: SparkSession, staged: DataFrame, table: LandingTable, ledger: Ledger,
                      staging_path: str) -> DataFrame:
     """Land the staged jobs the ledger lacks, then record them; returns the jobs loaded."""
@@ -72,9 +95,8 @@ def load_staged_jobs(spark: SparkSession, staged: DataFrame, table: LandingTable
 
 def upsert_landing(spark: SparkSession, staged: DataFrame, table: LandingTable, staging_path: str) -> DataFrame:
     """Replace or add the latest staged reading of every staged key; returns the table."""
-    checkpoint_root(spark)
     _table, changed = ops.upsert(table.read(spark), staged, table.key)
-    _rewrite_days(spark, table, changed, staging_path)
+    replace_rows(spark, table, changed, staging_path)
     return table.read(spark)
 
 
@@ -83,18 +105,33 @@ def correct_landing(spark: SparkSession, corrections: DataFrame, table: LandingT
     """Apply field corrections, rewriting only the days they touch; returns the ignored ones.
 
     Only the rows at corrected keys are read (their days pruned first), so the
-    work follows the corrections, not the size of the table.  An item is stored
-    in the day partition of its key's time, so corrections of the partition
-    column are ignored too, with the reason ``partition_column``.
+    work follows the corrections, not the size of the table.  A correction of the
+    partition column moves the row.  An item that a correction creates without
+    one goes to the day of its key's time.
     """
-    key = list(table.key)
-    moves = F.col("field").eqNullSafe(table.partition_by)
-    refused = corrections.where(moves).withColumn("reason", F.lit("partition_column"))
-    corrections = corrections.where(~moves)
+    finish_rewrites(spark, table)
+    key, day = list(table.key), F.col(table.partition_by)
     wanted = corrections.select(*key).distinct()
-    key_day = F.substring(key[0], 1, 10)
-    current = _days_of(spark, table, wanted.select(key_day.alias(table.partition_by))).join(wanted, key, "left_semi")
+    current = table.rows_of_keys(spark, wanted).join(wanted, key, "left_semi")
     changed, ignored = ops.apply_corrections(current, corrections, table.key)
-    changed = changed.withColumn(table.partition_by, F.coalesce(F.col(table.partition_by), key_day))
-    _rewrite_days(spark, table, changed, staging_path)
-    return ignored.unionByName(refused)
+    stored = current.select(*key, F.lit(True).alias("stored"))
+    changed = (changed.join(stored, key, "left").withColumn(
+        table.partition_by, F.when(F.col("stored") | day.isNotNull(), day).otherwise(F.substring(key[0], 1, 10)))
+        .drop("stored"))
+    replace_rows(spark, table, changed, staging_path)
+    return ignored
+
+
+def correct_and_publish(spark: SparkSession, corrections: DataFrame, table: LandingTable, staging_path: str,
+                        ignored_path: str, peaks_path: str, stats_path: str) -> DataFrame:
+    """Correct the stored table, then publish both reports again from it; returns the table.
+
+    Corrections that don't apply are written to ``ignored_path`` with the reason.  A run
+    that stopped is repeated as a whole: corrections set values, so doing it twice
+    changes nothing.
+    """
+    write_dataset(correct_landing(spark, corrections, table, staging_path), ignored_path)
+    dated = table.read(spark).where("dt IS NOT NULL")
+    publish_monthly_peaks(dated, peaks_path)
+    publish_daily_stats(dated, stats_path)
+    return table.read(spark)

@@ -28,6 +28,14 @@ def prune_empty_job(spark: SparkSession, root: str) -> DataFrame:
     return readings.prune_empty(read_table(spark, root, "hourly_readings"))
 
 
+def prune_nested_items_job(spark: SparkSession, root: str) -> DataFrame:
+    return readings.prune_nested(readings.nested_items(read_table(spark, root, "hourly_readings")))
+
+
+def revised_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    return audits.revised_readings(read_table(spark, root, "landed_readings"), read_table(spark, root, "hourly_readings"))
+
+
 def to_decimals_job(spark: SparkSession, root: str) -> DataFrame:
     return readings.to_decimals(read_table(spark, root, "hourly_readings"))
 

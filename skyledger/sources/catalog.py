@@ -57,6 +57,11 @@ def read_location_catalog(catalogs: DataFrame):
     return entries, bad
 
 
+def history_url(latitude: Column, longitude: Column, dt: Column, endpoint: str = HISTORY_ENDPOINT) -> Column:
+    """The address of one day's history at a place, without the access key."""
+    return F.format_string("%s?lat=%.6f&lon=%.6f&dt=%d", F.lit(endpoint), latitude, longitude, dt)
+
+
 def plan_requests(spark: SparkSession, entries: DataFrame, days: int, as_of: datetime,
                   endpoint: str = HISTORY_ENDPOINT) -> DataFrame:
     """One history request per catalog entry with coordinates and day offset.
@@ -72,8 +77,7 @@ def plan_requests(spark: SparkSession, entries: DataFrame, days: int, as_of: dat
     located = entries.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     planned = located.crossJoin(F.broadcast(offsets))
     dt = (F.lit(run_clock) - F.col("day_offset") * F.lit(86400)).cast("long")
-    url = F.format_string("%s?lat=%.6f&lon=%.6f&dt=%d", F.lit(endpoint),
-                          F.col("latitude"), F.col("longitude"), dt)
+    url = history_url(F.col("latitude"), F.col("longitude"), dt, endpoint)
     return planned.select("catalog_id", "location", "label",
                           F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
                           "day_offset", dt.alias("dt"), url.alias("url"))

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger.session import checkpoint_root
+
 RESPONSE_FIELDS = [
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("status", T.IntegerType()),
@@ -69,22 +71,22 @@ def with_dense_ids(df: DataFrame, name: str, first: int) -> DataFrame:
     return numbered.withColumn(name, ids.cast("long")).drop("_part", "_mono", "_first_mono", "_offset")
 
 
-def fetch_responses(requests: DataFrame, transport, job_id: str, partitions: int | None = None,
-                    first_response_id: int = 1) -> DataFrame:
-    """One response row per request: the request columns plus the answer.
+def replayed_answer(answer: dict) -> tuple:
+    """A transport that gives the archived answer which a request carries."""
+    return answer["status"], answer["body"], answer["error"]
 
-    ``response_id`` numbers the job's requests densely from
-    ``first_response_id`` (callers give each job its own range).  The ids are
-    assigned to the planned requests before any call is made, so numbering
-    never triggers a fetch.
+
+def fetch_answers(requests: DataFrame, transport, argument: str = "url", partitions: int | None = None) -> DataFrame:
+    """Call the transport with each request's ``argument`` column and add the answer to the row.
+
+    A failed answer is a row like any other.
     """
     parts = partitions or max(requests.sparkSession.sparkContext.defaultParallelism, 1)
-    keyed = with_dense_ids(requests.withColumn("job_id", F.lit(job_id)), "response_id", first_response_id)
-    schema = T.StructType(keyed.schema.fields + RESPONSE_FIELDS)
+    schema = T.StructType(requests.schema.fields + RESPONSE_FIELDS)
 
     def fetch(batches):
         for pdf in batches:
-            answers = [transport(url) for url in pdf["url"]]
+            answers = [transport(value) for value in pdf[argument]]
             out = pdf.copy()
             out["fetched_at"] = pd.Timestamp(datetime.now(timezone.utc))
             out["status"] = pd.array([a[0] for a in answers], dtype="Int32")
@@ -92,7 +94,21 @@ def fetch_responses(requests: DataFrame, transport, job_id: str, partitions: int
             out["error"] = [a[2] for a in answers]
             yield out
 
-    return keyed.repartition(parts).mapInPandas(fetch, schema)
+    return requests.repartition(parts).mapInPandas(fetch, schema)
+
+
+def fetch_responses(requests: DataFrame, transport, job_id: str, partitions: int | None = None,
+                    first_response_id: int = 1) -> DataFrame:
+    """One response row per request: the request columns plus the answer.
+
+    ``response_id`` numbers the job's requests densely from
+    ``first_response_id`` (callers give each job its own range).  The planned
+    requests are stored before they are numbered, and no call is made until the
+    result is read.
+    """
+    checkpoint_root(requests.sparkSession)
+    planned = requests.withColumn("job_id", F.lit(job_id)).checkpoint()
+    return fetch_answers(with_dense_ids(planned, "response_id", first_response_id), transport, partitions=partitions)
 
 
 def archive_responses(responses: DataFrame, path: str) -> None:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.operators.landing import LANDING_SCHEMA, ZONE_KEY
@@ -69,6 +70,31 @@ class LandingTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path)
 
+    def rows_of_keys(self, spark: SparkSession, keys: DataFrame) -> DataFrame:
+        """The rows among which the given keys must be, if the table has them.
+
+        A row lies in the partition of its key's day, unless a correction moved it to one
+        of the days noted for that.  The semi-join prunes the scan to those partitions.
+        """
+        days = keys.select(F.substring(self.key[0], 1, 10).alias(self.partition_by))
+        if exists(spark, self._moved_days):
+            moved = spark.read.schema(f"{self.partition_by} string").parquet(self._moved_days)
+            days = days.union(moved)
+            if not moved.where(F.col(self.partition_by).isNull()).isEmpty():
+                return self.read(spark)
+        return self.read(spark).join(days.distinct(), self.partition_by, "left_semi")
+
+    @property
+    def _moved_days(self) -> str:
+        return f"{self.path.rstrip('/')}__moved_days"
+
+    def note_moved_days(self, rows: DataFrame) -> None:
+        """Remember the days of rows that lie elsewhere than their keys say."""
+        moved = (rows.where(~F.col(self.partition_by).eqNullSafe(F.substring(self.key[0], 1, 10)))
+                 .select(self.partition_by).distinct())
+        if not moved.isEmpty():
+            moved.write.mode("append").parquet(self._moved_days)
+
     def append(self, rows: DataFrame) -> None:
         """Append rows in the table's layout, one folder per day."""
         (rows.select(*self.schema.fieldNames()).hint("rebalance", self.partition_by)
@@ -83,6 +109,14 @@ class LandingTable:
         self._register_days(rows.sparkSession)
 
 
+    def empty_partition(self, spark: SparkSession, day: str | None) -> None:
+        """Replace one day's partition by one without rows, which an overwrite by day can't do."""
+        paths = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        columns = T.StructType([f for f in self.schema.fields if f.name != self.partition_by])
+        (spark.createDataFrame([], columns).write.mode("overwrite")
+         .parquet(f"{self.path.rstrip('/')}/{paths.getPartitionPathString(self.partition_by, day)}"))
+
+
 @dataclass
 class Ledger:
     """Append-only record of finished loads, one row per job id."""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import month_name, utc_date, utc_day_string, utc_month_start, utc_time_string
+from skyledger.functions.times import month_name, utc_date, utc_month_start
 from skyledger.functions.values import nan_to_null
-from skyledger.operators.landing import ZONE_KEY, first_per_key
+from skyledger.operators.landing import ZONE_KEY, first_per_key, insert_if_absent
 from skyledger.plans.ingest import WINNER_ORDER, decode_once, quarantine_rows, readings_from_responses
 from skyledger.session import checkpoint_root, configure
 from skyledger.streaming.sinks import merge_first_rows, merge_peak_rows, replace_rows, run_to_end
@@ -52,23 +52,24 @@ def stream_monthly_peaks(landed_stream: DataFrame, sink_path: str, checkpoint_pa
     run_to_end(rows.writeStream.foreachBatch(write), checkpoint_path)
 
 
-def stream_land_readings(staged_stream: DataFrame, landed: DataFrame, sink_path: str,
-                         checkpoint_path: str) -> None:
-    """Insert staged readings as they arrive, the smallest ``seq`` per key winning.
+def stream_land_readings(staged_stream: DataFrame, delta_path: str, checkpoint_path: str) -> None:
+    """Gather staged readings as they arrive in a delta of the landing table.
 
-    Keys already in ``landed`` are dropped on the way in (a stream-static
-    anti-join); the sink holds the added rows, merged per micro-batch.
+    Each micro-batch is appended as it is: nothing is shuffled, looked up or rewritten.
+    Which readings win is settled when the delta is read (:func:`landing_delta`) or folded
+    into the table (:func:`skyledger.plans.maintenance.fold_delta`), so a batch written
+    twice after a restart does no harm.
     """
-    rows = (staged_stream.where(F.col("timezoneloc").isNotNull())
-            .select(utc_time_string("dt").alias("locationtime"), "timezoneloc", "location", "seq", "dt",
-                    "temp", utc_day_string("dt").alias("day")))
-    fresh = rows.join(landed.select(*ZONE_KEY), list(ZONE_KEY), "left_anti")
-
     def write(batch: DataFrame, _batch_id: int) -> None:
-        winners = first_per_key(batch, list(ZONE_KEY), ["seq"])
-        merge_first_rows(winners, sink_path, ZONE_KEY, ["seq"], "day")
+        batch.write.mode("append").parquet(delta_path)
+
+    keyed = staged_stream.where(F.col("timezoneloc").isNotNull())
+    run_to_end(keyed.writeStream.foreachBatch(write), checkpoint_path)
+
 
-    run_to_end(fresh.writeStream.foreachBatch(write), checkpoint_path)
+def landing_delta(spark: SparkSession, delta_path: str, landed: DataFrame) -> DataFrame:
+    """The rows that a stream's delta adds to ``landed``: per new key, the smallest ``seq``."""
+    return insert_if_absent(spark.read.parquet(delta_path), landed)
 
 
 def stream_ingest_responses(spark: SparkSession, response_stream: DataFrame, landed: DataFrame,

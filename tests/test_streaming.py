@@ -30,14 +30,14 @@ def test_late_smaller_seq_wins_across_a_restart(spark, scratch):
 
     def leg():
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-        jobs.stream_land_readings(stream, landed, f"{scratch}/sink", f"{scratch}/ckpt")
+        jobs.stream_land_readings(stream, f"{scratch}/delta", f"{scratch}/ckpt")
 
     leg()
     drop_file(src, "b", [dict(seq=1, location="y", timezoneloc="Z", dt=h, temp=9.0),
                          dict(seq=2, location="y", timezoneloc="Z", dt=h + 7200, temp=3.0),
                          dict(seq=3, location="y", timezoneloc=None, dt=h, temp=3.0)])
     leg()
-    got = sorted((r.locationtime, r.seq) for r in spark.read.parquet(f"{scratch}/sink").collect())
+    got = sorted((r.locationtime, r.seq) for r in jobs.landing_delta(spark, f"{scratch}/delta", landed).collect())
     assert got == [("2024-03-01 00:00:00", 1), ("2024-03-01 01:00:00", 6)]
     batch = spark.read.parquet(f"{src}/*.parquet")
     assert sorted((r.locationtime, r.seq) for r in insert_if_absent_rows(batch, landed).collect()) == got
@@ -63,24 +63,23 @@ def test_stream_reports_equal_batch_reports(spark, scratch, data_dir):
 def test_stream_delta_folds_into_landing(spark, scratch):
     import os
 
-    from skyledger.plans.maintenance import land_first_arrivals
+    from skyledger.plans.maintenance import fold_delta
     from skyledger.sources.store import LandingTable
 
     src = f"{scratch}/in"
     os.makedirs(src)
     h = 1709251200
-    drop_file(src, "a", [dict(seq=5, location="x", timezoneloc="Z", dt=h, temp=1.0),
-                         dict(seq=6, location="x", timezoneloc="Z", dt=h + 86400, temp=2.0)])
-    landed = spark.createDataFrame([], "locationtime string, timezoneloc string")
-    stream = spark.readStream.schema(spark.read.parquet(src).schema).parquet(src)
-    jobs.stream_land_readings(stream, landed, f"{scratch}/delta", f"{scratch}/ckpt")
     table = LandingTable(f"{scratch}/landing")
     table.create(spark)
-    delta = spark.read.parquet(f"{scratch}/delta")
-    land_first_arrivals(spark, delta, table, f"{scratch}/s1")
-    land_first_arrivals(spark, delta, table, f"{scratch}/s2")
+    for attempt, seq in enumerate((5, 3)):
+        drop_file(src, f"f{attempt}", [dict(seq=seq, location="x", timezoneloc="Z", dt=h, temp=1.0),
+                                       dict(seq=seq + 1, location="x", timezoneloc="Z", dt=h + 86400 * (attempt + 1), temp=2.0)])
+        stream = spark.readStream.schema(spark.read.parquet(src).schema).parquet(src)
+        jobs.stream_land_readings(stream, f"{scratch}/delta", f"{scratch}/ckpt")
+        fold_delta(spark, table, f"{scratch}/delta", f"{scratch}/s{attempt}")
     got = sorted((r.locationtime, r.seq, r.day) for r in table.read(spark).collect())
-    assert got == [("2024-03-01 00:00:00", 5, "2024-03-01"), ("2024-03-02 00:00:00", 6, "2024-03-02")]
+    assert got == [("2024-03-01 00:00:00", 5, "2024-03-01"), ("2024-03-02 00:00:00", 6, "2024-03-02"),
+                   ("2024-03-03 00:00:00", 4, "2024-03-03")]
 
 
 def test_a_stopped_overwrite_is_finished_by_the_next_merge(spark, scratch, monkeypatch):
