@@ -31,7 +31,7 @@ CHUNK_WORDS = 48
 FILTER_BITS = 26
 # Counts that a task gathers before it adds them up, and how they are handed on.
 COUNTED_AT_ONCE = 4_000_000
-COUNTS = "phrase_key long, count long"
+COUNTS = "phrase_key long, count long, part int"
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,10 +63,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def chunk_dictionary(documents: DataFrame) -> DataFrame:
-    """The different chunks of all texts and how often each occurs: lang, chunk, own, count."""
+    """The different chunks of all texts and how often each occurs: lang, chunk, own, count, part.
+
+    ``part`` numbers the partitions in which the chunks are first written.
+    """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), "text")
     return (texts.mapInArrow(_chunks, "lang string, chunk string, own long")
-            .groupBy("lang", "chunk", "own").agg(F.count("*").alias("count")))
+            .groupBy("lang", "chunk", "own").agg(F.count("*").alias("count"))
+            .withColumn("part", F.spark_partition_id()))
 
 
 def _phrases(batch: pa.RecordBatch, longest: int, passes: Callable[[np.ndarray, int], np.ndarray]
@@ -96,64 +100,72 @@ def _phrases(batch: pa.RecordBatch, longest: int, passes: Callable[[np.ndarray,
             yield length, keys[at], at, chunk[at], words, piece
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summed(keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
+    """The sum of each key's counts, with one of its parts."""
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys[first].view(np.int64)), pa.array(np.add.reduceat(counts, first)), pa.array(parts[order[first]])],
+        ["phrase_key", "count", "part"])
+
+
+def _has_bit(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys >> np.uint64(64 - FILTER_BITS)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _passing(filters: dict[int, Broadcast]) -> Callable[[np.ndarray, int], np.ndarray]:
     """Whether phrases of a length may be frequent; every one may without a filter for the length."""
-    def passes(keys: np.ndarray, length: int) -> np.ndarray:
-        if length not in filters:
-            return np.ones(len(keys), bool)
-        bits, place = filters[length].value, keys >> np.uint64(64 - FILTER_BITS)
-        return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-    return passes
+    return lambda keys, length: _has_bit(filters[length].value, keys) if length in filters else np.ones(len(keys), bool)
 
 
 def _count(shortest: int, longest: int, filters: dict[int, Broadcast]) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, gathered = [], [], 0
-        passes = _passing(filters)
-
-        def sums() -> pa.RecordBatch:
-            one, two = _summed(np.concatenate(keys), np.concatenate(counts))
-            return pa.RecordBatch.from_arrays([pa.array(one.view(np.int64)), pa.array(two)], ["phrase_key", "count"])
-
+        found: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
-            times = batch.column("count").to_numpy()
-            for length, found, _, chunk, _, _ in _phrases(batch, longest, passes):
-                if length >= shortest:
-                    keys.append(found)
-                    counts.append(times[chunk])
-                    gathered += len(found)
-            if gathered > COUNTED_AT_ONCE:
-                yield sums()
-                keys, counts, gathered = [], [], 0
-        if gathered:
-            yield sums()
+            times, parts = batch.column("count").to_numpy(), batch.column("part").to_numpy()
+            for length, keys, _, chunk, _, _ in _phrases(batch, longest, _passing(filters)):
+                if length >= shortest and len(keys):
+                    found.append((keys, times[chunk], parts[chunk]))
+            if sum(len(keys) for keys, *_ in found) > COUNTED_AT_ONCE:
+                yield _summed(*map(np.concatenate, zip(*found)))
+                found = []
+        if found:
+            yield _summed(*map(np.concatenate, zip(*found)))
     return count
 
 
-def _name(filters: dict[int, Broadcast]) -> Callable:
-    """Write out the phrases that may be frequent, each once per batch."""
+def _in_part(keys: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """A key for a phrase within one part of the chunks."""
+    return mix(keys ^ mix(parts.astype(np.uint64) + np.uint64(1)))
+
+
+def _keys_in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = _in_part(batch.column("phrase_key").to_numpy().view(np.uint64), batch.column("part").to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["phrase_key"])
+
+
+def _name(filters: dict[int, Broadcast], places: Broadcast) -> Callable:
+    """Write out the frequent phrases, each in the one part of the chunks that was noted for it."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passes = _passing(filters)
+        passes, named = _passing(filters), set()
         for batch in batches:
-            named: dict[int, tuple] = {}
-            languages = batch.column("lang").to_pylist()
+            rows = []
+            languages, parts = batch.column("lang"), batch.column("part").to_numpy()
             for length, keys, at, chunk, words, piece in _phrases(batch, MOST_WORDS, passes):
-                frequent = np.flatnonzero(passes(keys, length))
-                different = frequent[np.unique(keys[frequent], return_index=True)[1]]
+                noted = np.flatnonzero(passes(keys, length) & _has_bit(places.value, _in_part(keys, parts[chunk])))
+                different = noted[np.unique(keys[noted], return_index=True)[1]]
                 for key, first, of in zip(keys[different].tolist(), at[different].tolist(), chunk[different].tolist()):
                     if key not in named:
+                        named.add(key)
                         spans = zip(words.starts[first: first + length].tolist(), words.ends[first: first + length].tolist())
-                        named[key] = languages[of], [piece[a:b].tobytes().decode() for a, b in spans]
+                        rows.append((key, languages[of].as_py(), [piece[a:b].tobytes().decode() for a, b in spans]))
+            keys, langs, phrases = zip(*rows) if rows else ((),) * 3
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(list(named), np.uint64).view(np.int64)), pa.array([x[0] for x in named.values()], pa.string()),
-                 pa.array([x[1] for x in named.values()], pa.list_(pa.string()))], ["phrase_key", "lang", "words"])
+                [pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(langs, pa.string()),
+                 pa.array(phrases, pa.list_(pa.string()))], ["phrase_key", "lang", "words"])
     return name
 
 
@@ -174,19 +186,22 @@ def frequent_phrases(chunks: DataFrame, least_count: int = LEAST_COUNT) -> DataF
 
     Words are counted first, then pairs of frequent words, then longer phrases made of
     frequent pairs.  A filter of fixed size tells frequent ones; it may let others pass,
-    which only costs time, since the sums decide.  Phrases are told apart by 64-bit hashes.
+    which only costs time, since the sums decide.  Phrases are told apart by 64-bit hashes,
+    and each count carries one place where the phrase stands, to read its words there.
     """
     keyed = chunks.withColumn("lang_key", F.xxhash64("lang"))
     filters: dict[int, Broadcast] = {}
     counts = []
     for shortest, longest in ((1, 1), (2, 2), (3, MOST_WORDS)):
-        sums = keyed.mapInArrow(_count(shortest, longest, dict(filters)), COUNTS).groupBy("phrase_key").agg(F.sum("count").alias("count"))
+        sums = keyed.mapInArrow(_count(shortest, longest, dict(filters)), COUNTS).groupBy("phrase_key").agg(
+            F.sum("count").alias("count"), F.min("part").alias("part"))
         counts.append(stored(sums.where(F.col("count") >= least_count)))
         own = _filter(counts[-1])
         filters |= {length: own for length in range(shortest, longest + 1)}
-    names = (keyed.mapInArrow(_name(filters), "phrase_key long, lang string, words array<string>")
-             .groupBy("phrase_key").agg(F.min(F.struct("lang", "words")).alias("phrase")))
     frequent = counts[0].unionAll(counts[1]).unionAll(counts[2])
+    places = _filter(frequent.select("phrase_key", "part").mapInArrow(_keys_in_parts, "phrase_key long"))
+    names = (keyed.mapInArrow(_name(filters, places), "phrase_key long, lang string, words array<string>")
+             .groupBy("phrase_key").agg(F.min(F.struct("lang", "words")).alias("phrase")))
     return frequent.join(names, "phrase_key").select("phrase.lang", "phrase.words", "count")
 
 
