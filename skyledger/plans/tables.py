@@ -1,21 +1,35 @@
-"""Jobs over the staged and landed tables that return a DataFrame and write nothing."""
+"""Jobs over the staged and landed tables that return a DataFrame.
+
+They change no table.  Rows that a job leaves out are stored aside for whoever runs it.
+"""
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import audits, landing, readings
-from skyledger.session import checkpoint_root, configure
+from skyledger.session import checkpoint_root, configure, new_run_dir
 from skyledger.sources import catalog, responses
 from skyledger.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 # The run clock and window of the standard five-day request plan.
 PLAN_DAYS = 5
 PLAN_AS_OF = datetime(2025, 12, 31, 18, 0, 0, tzinfo=timezone.utc)
 
 
+def set_aside(rows: DataFrame, label: str) -> str:
+    """Store rows that a job leaves out in the shared folder, and log where they are."""
+    path = new_run_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    LOG.warning("%s are in %s", label, path)
+    return path
+
+
 def time_columns_job(spark: SparkSession, root: str) -> DataFrame:
     return readings.time_columns(read_table(spark, root, "hourly_readings"))
 
@@ -68,8 +82,9 @@ def insert_if_absent_by_city_job(spark: SparkSession, root: str) -> DataFrame:
 
 def admit_batches_job(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
-    admitted, _rejected = landing.admit_batches(read_table(spark, root, "hourly_readings"),
-                                                read_table(spark, root, "landed_readings"))
+    admitted, rejected = landing.admit_batches(read_table(spark, root, "hourly_readings"),
+                                               read_table(spark, root, "landed_readings"))
+    set_aside(rejected, "rejected-batches")
     return admitted
 
 
@@ -93,8 +108,9 @@ def lookup_readings_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_field_job(spark: SparkSession, root: str) -> DataFrame:
-    table, _ignored = landing.apply_corrections(read_table(spark, root, "landed_readings"),
-                                                read_table(spark, root, "reading_corrections"))
+    table, ignored = landing.apply_corrections(read_table(spark, root, "landed_readings"),
+                                               read_table(spark, root, "reading_corrections"))
+    set_aside(ignored, "ignored-corrections")
     return table.select("locationtime", "timezoneloc", "seq", "temp", "feels_like", "humidity",
                         "pressure", "weather_main", "rain_1h")
 
@@ -161,7 +177,8 @@ def refetch_failed_requests_job(spark: SparkSession, root: str) -> DataFrame:
 
 def read_location_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    entries, _bad = catalog.read_location_catalog(read_table(spark, root, "location_catalogs"))
+    entries, bad_files = catalog.read_location_catalog(read_table(spark, root, "location_catalogs"))
+    set_aside(bad_files, "unreadable-catalogs")
     return entries
 
 
