@@ -62,7 +62,8 @@ def widen_landing(spark: SparkSession, staged: DataFrame, table: LandingTable, f
 
     A landed row takes all the fields from one staged reading: the first that arrived
     for its key and its city.  Days without such readings keep their files, in which the
-    new columns read as null.  Returns the table with its wider schema.
+    new columns read as null.  Returns the table with its wider schema; later writers
+    must use that one, since a rewrite through the old schema drops the new fields.
     """
     types = {name: LANDING_DECIMAL if name in double_columns(staged) else staged.schema[name].dataType for name in fields}
     columns = table.schema.fields + [T.StructField(name, types[name]) for name in fields if name not in table.schema.names]
