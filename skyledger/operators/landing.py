@@ -219,6 +219,18 @@ def upsert(landed: DataFrame, staged: DataFrame, key=ZONE_KEY):
     return kept.unionByName(changed.select(*landed.columns)), changed
 
 
+def rekey(landed: DataFrame, staged: DataFrame, old_key=ZONE_KEY, new_key=CITY_KEY) -> DataFrame:
+    """The landing table under a new key, with the readings that only the old key had kept out.
+
+    Landed rows that share a new key leave the one whose old key is smallest.  A staged
+    reading comes in if its old key is landed and its new one isn't; the first arrival wins.
+    Rekeying the result changes nothing.
+    """
+    kept = first_per_key(landed, new_key, (*old_key, "seq"))
+    kept_out = with_locationtime(staged).join(landed.select(*old_key).distinct(), list(old_key), "left_semi")
+    return kept.unionByName(to_landing_rows(insert_if_absent(kept_out, landed, new_key)).select(*landed.columns))
+
+
 def lookup(landed: DataFrame, wanted: DataFrame, key=ZONE_KEY) -> DataFrame:
     """Landed rows whose key is among the wanted keys, each once.
 

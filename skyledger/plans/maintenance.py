@@ -1,5 +1,6 @@
 """Changing the landing table in place: first-writer appends, staged job loads,
-folding in a stream's delta, new fields, upserts and field corrections.
+folding in a stream's delta, new fields, upserts, field corrections, rollbacks and a
+new key.
 
 Changes of stored rows rewrite whole day partitions through
 :mod:`skyledger.sources.rewrites`, which survives a stop at any point.  Untouched
@@ -94,6 +95,41 @@ def load_staged_jobs(spark: SparkSession, staged: DataFrame, table: LandingTable
     return pending
 
 
+def roll_back_unfinished(spark: SparkSession, staged: DataFrame, table: LandingTable, ledger: Ledger,
+                         staging_path: str) -> DataFrame:
+    """Undo the loads that never reached the ledger, as if they hadn't run; returns the table.
+
+    Their rows go.  A key that this frees takes the first staged reading of a finished load,
+    which the removed row had kept out; without one it stays absent.  Days without unfinished
+    loads aren't touched, and a run that stopped is simply repeated.  Rows without a job id,
+    such as items that a correction made, belong to no load and stay.
+    """
+    checkpoint_root(spark)
+    finish_rewrites(spark, table)
+    key, finished = list(table.key), ledger.read(spark).select("job_id").distinct()
+    # Fixed before the table changes, and read by several steps.
+    freed = (table.read(spark).where("job_id IS NOT NULL").join(finished, "job_id", "left_anti")
+             .select(*key).checkpoint())
+    blocked = ops.with_locationtime(staged).join(freed, key, "left_semi").join(finished, "job_id", "left_semi")
+    replace_rows(spark, table, ops.to_landing_rows(ops.first_per_key(blocked, key, ("seq",))), staging_path, freed)
+    return table.read(spark)
+
+
+def rekey_landing(spark: SparkSession, staged: DataFrame, table: LandingTable, target: LandingTable) -> DataFrame:
+    """Build ``target``, the table keyed on the city, from one keyed on the time zone; returns it.
+
+    Readings that another city of their zone had kept out come back: the first staged one of
+    each new key whose old key is taken.  The old table stays as it is.  A run that stopped
+    is repeated into the same target, whose days it writes again.
+    """
+    finish_rewrites(spark, table)
+    target.create(spark, target.name)
+    rows = ops.rekey(table.read(spark), staged, table.key, target.key)
+    target.replace_partitions(rows)
+    target.note_moved_days(target.read(spark))
+    return target.read(spark)
+
+
 def upsert_landing(spark: SparkSession, staged: DataFrame, table: LandingTable, staging_path: str) -> DataFrame:
     """Replace or add the latest staged reading of every staged key; returns the table."""
     _table, changed = ops.upsert(table.read(spark), staged, table.key)

@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import audits, landing, readings
+from skyledger.operators import audits, events, landing, readings
 from skyledger.session import checkpoint_root, configure, new_run_dir
 from skyledger.sources import catalog, responses
 from skyledger.sources.tables import read_table
@@ -195,3 +195,13 @@ def daily_coverage_job(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_summary_job(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     return responses.quarantine_summary(read_table(spark, root, "api_responses"))
+
+
+def rain_events_job(spark: SparkSession, root: str) -> DataFrame:
+    return events.rain_events(read_table(spark, root, "landed_readings"))
+
+
+def warning_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    checkpoint_root(spark)
+    return events.warning_outcomes(read_table(spark, root, "api_responses"))

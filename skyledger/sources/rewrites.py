@@ -55,12 +55,14 @@ def finish_rewrites(spark: SparkSession, table: LandingTable) -> None:
             _mark(spark, f"{entry}/{DONE}")
 
 
-def replace_rows(spark: SparkSession, table: LandingTable, changed: DataFrame, staging_path: str) -> None:
+def replace_rows(spark: SparkSession, table: LandingTable, changed: DataFrame, staging_path: str,
+                 removed: DataFrame | None = None) -> None:
     """Put each changed row in place of the stored one at its key, or add it.
 
     A row whose day changed leaves its old partition.  Only the days that lose or gain a
     row are read and written.  ``changed`` holds one row per key and is computed once,
-    into ``staging_path``, a fresh folder.
+    into ``staging_path``, a fresh folder.  Stored rows at ``removed`` keys go, whether or
+    not a changed row takes their place.
     """
     finish_rewrites(spark, table)
     key, part = list(table.key), table.partition_by
@@ -68,6 +70,8 @@ def replace_rows(spark: SparkSession, table: LandingTable, changed: DataFrame, s
     changed = spark.read.schema(table.schema).parquet(staging_path)
     table.note_moved_days(changed)
     keys = changed.select(*key)
+    if removed is not None:
+        keys = keys.union(removed.select(*key)).distinct()
     left = table.rows_of_keys(spark, keys).select(*key, part).join(keys, key, "left_semi").select(part)
     days = [row[0] for row in left.union(changed.select(part)).distinct().collect()]
     if not days:
