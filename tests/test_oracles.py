@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from skyledger.operators import audits, landing, readings, reports
+from skyledger.operators import audits, events, landing, readings, reports
 from skyledger.plans import reports as report_jobs
 from skyledger.plans import tables as table_jobs
 from tests.conftest import collect, rows_of
@@ -32,6 +32,7 @@ CASES = {
     "zone_key_collisions": (table_jobs.zone_key_collisions_job, audits.ZONE_KEY_COLLISIONS_SQL),
     "unfinished_loads": (table_jobs.unfinished_loads_job, audits.UNFINISHED_LOADS_SQL),
     "daily_coverage": (table_jobs.daily_coverage_job, audits.DAILY_COVERAGE_SQL),
+    "rain_events": (table_jobs.rain_events_job, events.RAIN_EVENTS_SQL),
     "zone_hour_summary": (report_jobs.zone_hour_summary_report, report_jobs.ZONE_HOUR_SUMMARY_SQL),
 }
 
