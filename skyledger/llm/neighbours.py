@@ -20,14 +20,23 @@ FIRST_WINDOW, WINDOW_GROWTH = 0.6, 1.15
 # so, as a part of the shard and for each result.
 LEAST_COLLISIONS, VERIFIED = 0.6, 0.1
 VERIFIED_PER_RESULT = 25
+# A range of vectors with an index of its own: none is shorter than this part of the longest.
+SHORTEST = 0.75
 SEED = 11
 
 
+def scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of length 1 and the logarithms of their lengths, which no component is too small or large for."""
+    most = np.abs(vectors).max(axis=-1, keepdims=True)
+    vectors = vectors / most
+    lengths = np.sqrt((vectors**2).sum(axis=-1, keepdims=True))
+    return vectors / lengths, (np.log(most) + np.log(lengths))[..., 0]
+
+
 class CollisionIndex:
-    """A shard's vectors in sorted arrays, one for each projection."""
+    """Vectors of similar length in sorted arrays, one for each projection."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
         norms = (vectors**2).sum(axis=1)
         self.reach = float(np.sqrt(norms.max()))
         # One more component gives all vectors the same norm: the nearest have the largest product.
@@ -43,15 +52,16 @@ class CollisionIndex:
         self.unit = self.reach / np.sqrt(width)
         self.room = np.empty_like(self.members)
 
-    def candidates(self, query: np.ndarray, least: int) -> np.ndarray:
-        """Vectors that collide with the query often enough, at least ``least`` of them.
+    def candidates(self, direction: np.ndarray, least: int) -> np.ndarray:
+        """Vectors that collide often enough with a query of length 1, at least ``least`` of them.
 
         All windows are centred on the query and widen together until that many vectors
         lie in enough of them; only what a step adds is counted.
         """
-        size = len(self.vectors)
-        scaled = np.append(query * (self.reach / np.sqrt((query**2).sum())), 0)
-        centre = scaled @ self.axes + self.shift
+        size = len(self.members) // len(self.shift)
+        if least >= size:
+            return np.arange(size)
+        centre = np.append(direction * self.reach, 0) @ self.axes + self.shift
         counts = np.zeros(size, np.int64)
         window, low, high = FIRST_WINDOW * self.unit, None, None
         while True:
@@ -62,24 +72,43 @@ class CollisionIndex:
             room = self.room[: sum(map(len, added))]
             counts += np.bincount(np.concatenate(added, out=room), minlength=size)
             colliding = np.flatnonzero(counts >= LEAST_COLLISIONS * len(self.shift))
-            if len(colliding) >= min(least, size):
+            if len(colliding) >= least:
                 return colliding
             low, high, window = left, right, window * WINDOW_GROWTH
 
 
+def length_ranges(vectors: np.ndarray) -> list[tuple[np.ndarray, float, CollisionIndex]]:
+    """The vectors by falling length in ranges of similar ones: places, logarithm of the greatest length, index."""
+    directions, lengths = scaled(vectors)
+    order = np.argsort(-lengths, kind="stable")
+    falling, ranges, start = -lengths[order], [], 0
+    while start < len(order):
+        end = int(np.searchsorted(falling, falling[start] - np.log(SHORTEST), "right"))
+        places, longest = np.sort(order[start:end]), -falling[start]
+        ranges.append((places, longest, CollisionIndex(directions[places] * np.exp(lengths[places] - longest)[:, None])))
+        start = end
+    return ranges
+
+
 def colliding(count: int):
-    """Search one shard through its collision index, with exact scores for what collides."""
+    """Search one shard through its collision indexes, with exact scores for what collides."""
     def run(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> Iterator[tuple]:
         width = max(vectors.shape[1], queries.shape[1])
         vectors, queries = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (vectors, queries))
-        index = CollisionIndex(vectors)
-        least = int(VERIFIED * len(ids)) + VERIFIED_PER_RESULT * count
-        for own, query in zip(query_ids, queries):
-            found = index.candidates(query, least)
-            found = found[ids[found] != own]
-            scores = vectors[found] @ query
-            top = best(ids[found], scores, count)
-            yield np.full(len(top), own), ids[found[top]], scores[top]
+        ranges = length_ranges(vectors)
+        part = VERIFIED + VERIFIED_PER_RESULT * count / len(ids)
+        for own, query, direction, length in zip(query_ids, queries, *scaled(queries)):
+            found, scores = np.empty(0, np.int64), np.empty(0)
+            for places, longest, index in ranges:
+                # No vector of this range or a shorter one can reach the results so far.
+                if len(found) == count and scores[-1] > 0 and np.log(scores[-1]) > longest + length + 1e-9:
+                    break
+                more = places[index.candidates(direction, int(part * len(places)) + count)]
+                more = more[ids[more] != own]
+                found, scores = np.append(found, more), np.append(scores, vectors[more] @ query)
+                top = best(ids[found], scores, count)
+                found, scores = found[top], scores[top]
+            yield np.full(len(found), own), ids[found], scores
     return run
 
 
@@ -92,7 +121,9 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, count: int = RESULT
 
     Every vector stands in one sorted array for each of some random projections, the axes of a rotation.
     Windows around a query's projections widen until enough vectors lie in most of them;
-    these are verified by their exact product.  Shards' results are merged by rank.
+    these are verified by their exact product.  Vectors of similar length share such arrays;
+    the longest are searched first, and shorter ones only while they can still reach the
+    results.  Shards' results are merged by rank.
 
     Vectors that are null or zero, or hold null or non-finite components, take no part,
     and neither does a row without vec_id.  Rows of the query's own vec_id aren't its
