@@ -15,8 +15,8 @@ RESULTS = 20
 # Random rotations whose axes are the projections, as many as components; the first window, as a part of the
 # vectors' norm over the square root of their width, and its growth per step.
 ROTATIONS = 1
-FIRST_WINDOW, WINDOW_GROWTH = 0.6, 1.15
-# The part of the projections in which a vector has to collide; how many vectors are to do
+FIRST_WINDOW, WINDOW_GROWTH = 1.7, 1.15
+# The least part of the projections in which a vector has to collide; how many vectors are to do
 # so, as a part of the shard and for each result.
 LEAST_COLLISIONS, VERIFIED = 0.6, 0.1
 VERIFIED_PER_RESULT = 25
@@ -53,28 +53,26 @@ class CollisionIndex:
         self.room = np.empty_like(self.members)
 
     def candidates(self, direction: np.ndarray, least: int) -> np.ndarray:
-        """Vectors that collide often enough with a query of length 1, at least ``least`` of them.
+        """The ``least`` vectors that collide most often with a query of length 1, and their equals.
 
         All windows are centred on the query and widen together until that many vectors
-        lie in enough of them; only what a step adds is counted.
+        lie in enough of them.  They are wide, so the fewer vectors outside are counted.
         """
         size = len(self.members) // len(self.shift)
         if least >= size:
             return np.arange(size)
         centre = np.append(direction * self.reach, 0) @ self.axes + self.shift
-        counts = np.zeros(size, np.int64)
-        window, low, high = FIRST_WINDOW * self.unit, None, None
+        starts = np.arange(len(self.shift)) * size
+        window = FIRST_WINDOW * self.unit
         while True:
             left = np.searchsorted(self.sorted, np.maximum(centre - window, self.shift - 1.5 * self.reach))
             right = np.searchsorted(self.sorted, np.minimum(centre + window, self.shift + 1.5 * self.reach), "right")
-            spans = zip(left, right) if low is None else [*zip(left, low), *zip(high, right)]
-            added = [self.members[a:b] for a, b in spans]
-            room = self.room[: sum(map(len, added))]
-            counts += np.bincount(np.concatenate(added, out=room), minlength=size)
-            colliding = np.flatnonzero(counts >= LEAST_COLLISIONS * len(self.shift))
-            if len(colliding) >= least:
-                return colliding
-            low, high, window = left, right, window * WINDOW_GROWTH
+            outside = [self.members[a:b] for a, b in [*zip(starts, left), *zip(right, starts + size)]]
+            missed = np.bincount(np.concatenate(outside, out=self.room[: sum(map(len, outside))]), minlength=size)
+            most = np.partition(missed, least - 1)[least - 1]
+            if most <= (1 - LEAST_COLLISIONS) * len(self.shift):
+                return np.flatnonzero(missed <= most)
+            window *= WINDOW_GROWTH
 
 
 def length_ranges(vectors: np.ndarray) -> list[tuple[np.ndarray, float, CollisionIndex]]:
