@@ -173,18 +173,19 @@ def ingest_reconciliation(responses: DataFrame, landed: DataFrame, ledger: DataF
                 .dropDuplicates(["response_id", "position"]))
     order = F.struct("fetched_at", "response_id", "position")
     per_key = readings.groupBy("job_id", *ZONE_KEY).agg(F.count("*").alias("readings"), F.min(order).alias("first"))
-    keyed = per_key.where("timezoneloc IS NOT NULL AND locationtime IS NOT NULL")
-    winners = keyed.groupBy(*ZONE_KEY).agg(F.min("first").alias("winner"))
-    keys = winners.join(landed.select(*ZONE_KEY, F.lit(True).alias("was_landed")), list(ZONE_KEY), "left")
-    before = F.col("was_landed").isNotNull()
-    won = (~before & (F.col("first") == F.col("winner"))).cast("long")
-    fates = keyed.join(keys, list(ZONE_KEY)).groupBy("job_id").agg(
-        F.sum(won).alias("landed"), F.sum(F.when(before, F.col("readings")).otherwise(0)).alias("stored_before"),
-        F.sum(F.when(before, 0).otherwise(F.col("readings") - won)).alias("outrun"))
-    totals = per_key.groupBy("job_id").agg(F.sum("readings").alias("readings"), F.sum(
-        F.when(F.col("timezoneloc").isNull() | F.col("locationtime").isNull(), F.col("readings")).otherwise(0)).alias("keyless"))
+    winners = per_key.where("timezoneloc IS NOT NULL AND locationtime IS NOT NULL").groupBy(*ZONE_KEY).agg(F.min("first").alias("winner"))
+    # Merge joins: Spark takes the keys for few, since it can't tell how many readings a response
+    # unfolds into, and would gather them all in the driver to broadcast them.
+    keys = winners.join(landed.select(*ZONE_KEY, F.lit(True).alias("was_landed")).hint("merge"), list(ZONE_KEY), "left")
+    keyless, before = F.col("winner").isNull(), F.col("was_landed").isNotNull()
+    won = (~keyless & ~before & (F.col("first") == F.col("winner"))).cast("long")
+    fates = per_key.join(keys.hint("merge"), list(ZONE_KEY), "left").groupBy("job_id").agg(
+        F.sum("readings").alias("readings"), F.sum(F.coalesce(won, F.lit(0))).alias("landed"),
+        F.sum(F.when(before, F.col("readings")).otherwise(0)).alias("stored_before"),
+        F.sum(F.when(keyless | before, 0).otherwise(F.col("readings") - won)).alias("outrun"),
+        F.sum(F.when(keyless, F.col("readings")).otherwise(0)).alias("keyless"))
     counts = ["responses", "quarantined", "readings", "landed", "stored_before", "outrun", "keyless"]
-    return (per_job.join(totals, "job_id", "left").join(fates, "job_id", "left")
+    return (per_job.join(fates, "job_id", "left")
             .select("job_id", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts]))
 
 

@@ -74,6 +74,17 @@ def test_every_reading_has_one_fate(spark, scratch):
     assert sum(r.stored_before for r in got.values()) and sum(r.outrun for r in got.values())
 
 
+def test_reconciled_keys_are_not_broadcast(spark, scratch, capsys):
+    """Their number grows with the archive, so they must not be gathered in the driver."""
+    configure(spark)
+    spark.createDataFrame(responses(), RESPONSES).write.parquet(f"{scratch}/archive")
+    spark.createDataFrame([("1970-01-01 00:00:00", "Z/A")], "locationtime string, timezoneloc string").write.parquet(f"{scratch}/landed")
+    spark.createDataFrame([("job0",)], "job_id string").write.parquet(f"{scratch}/ledger")
+    ingest_reconciliation(*[spark.read.parquet(f"{scratch}/{name}") for name in ("archive", "landed", "ledger")]).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "timezoneloc" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
+
+
 def test_revised_temperatures(spark):
     rng = random.Random(3)
     values = [None, float("nan"), 280.0, 281.5]
