@@ -225,8 +225,8 @@ def replay_requests(spark: SparkSession, responses: DataFrame, catalogs: DataFra
         *request, "attempt.response_id", "attempt.fetched_at",
         history_url(F.col("place.latitude"), F.col("place.longitude"), F.col("dt")).alias("url"))
     answers = (responses.join(requests, [*request, "response_id", "fetched_at"])
-               .select(*request, "response_id", "url", F.struct("status", "body", "error").alias("answer"))
-               .dropDuplicates(["response_id"]))
+               .select(*request, "response_id", "fetched_at", "url", F.struct("status", "body", "error").alias("answer"))
+               .dropDuplicates([*request, "response_id", "fetched_at"]).drop("fetched_at"))
     archive_responses(fetch_answers(answers, replayed_answer, "answer").drop("answer"), archive_path)
     archived = parse_responses(spark.read.schema(ARCHIVED_ANSWERS).parquet(archive_path), distinct=False)
     return archived.select(*request, "status", "body", "error",

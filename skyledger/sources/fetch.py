@@ -79,9 +79,11 @@ def replayed_answer(answer: dict) -> tuple:
 def fetch_answers(requests: DataFrame, transport, argument: str = "url", partitions: int | None = None) -> DataFrame:
     """Call the transport with each request's ``argument`` column and add the answer to the row.
 
-    A failed answer is a row like any other.
+    A failed answer is a row like any other.  A task takes neighbouring requests of one job or a
+    few, so that an archive with a folder per job gets few files.
     """
-    parts = partitions or max(requests.sparkSession.sparkContext.defaultParallelism, 1)
+    spark = requests.sparkSession
+    parts = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     schema = T.StructType(requests.schema.fields + RESPONSE_FIELDS)
 
     def fetch(batches):
@@ -94,7 +96,7 @@ def fetch_answers(requests: DataFrame, transport, argument: str = "url", partiti
             out["error"] = [a[2] for a in answers]
             yield out
 
-    return requests.repartition(parts).mapInPandas(fetch, schema)
+    return requests.repartitionByRange(parts, "job_id", "response_id").mapInPandas(fetch, schema)
 
 
 def fetch_responses(requests: DataFrame, transport, job_id: str, partitions: int | None = None,
