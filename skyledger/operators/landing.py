@@ -28,6 +28,9 @@ LOG = logging.getLogger(__name__)
 ZONE_KEY = ("locationtime", "timezoneloc")
 CITY_KEY = ("locationtime", "location")
 
+# Rows of one key beyond which they are combined before they meet in one task.
+CROWDED = 100_000
+
 # The landing table's columns and types, in stored order.
 LANDING_SCHEMA = T.StructType([
     T.StructField("locationtime", T.StringType()),
@@ -71,7 +74,21 @@ def first_per_key(rows: DataFrame, key, order, pick=min) -> DataFrame:
             .select(*[F.col("_row")[c].alias(c) for c in rows.columns]))
 
 
-def insert_if_absent(staged: DataFrame, landed: DataFrame, key=ZONE_KEY, order=("seq",)) -> DataFrame:
+def first_stored_per_key(rows: DataFrame, key, order, pick=min) -> DataFrame:
+    """:func:`first_per_key` for rows that are cheap to read again, such as those of a stored table.
+
+    Most keys have few rows, so combining them before the shuffle hardly thins them out, but
+    sorts whole inputs and spills them.  Here only crowded keys are combined first; they are
+    few by definition, so their list is broadcast.
+    """
+    key = list(key)
+    crowded = F.broadcast(rows.groupBy(*key).count().where(F.col("count") > CROWDED).select(*key))
+    usual = first_per_key(rows.join(crowded, key, "left_anti").repartition(*key), key, order, pick)
+    return usual.unionByName(first_per_key(rows.join(crowded, key, "left_semi"), key, order, pick)).select(*rows.columns)
+
+
+def insert_if_absent(staged: DataFrame, landed: DataFrame, key=ZONE_KEY, order=("seq",),
+                     choose=first_stored_per_key) -> DataFrame:
     """Staged rows to append: the first arrival of each key that is not landed yet.
 
     Staged rows with a null key part are skipped.  Later rows at a key lose,
@@ -81,7 +98,7 @@ def insert_if_absent(staged: DataFrame, landed: DataFrame, key=ZONE_KEY, order=(
     rows = with_locationtime(staged)
     for part in key:
         rows = rows.where(F.col(part).isNotNull())
-    winners = first_per_key(rows, key, order)
+    winners = choose(rows, key, order)
     return winners.join(landed.select(*key), list(key), "left_anti")
 
 

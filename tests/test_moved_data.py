@@ -3,12 +3,37 @@
 import glob
 from datetime import datetime
 
+from skyledger.operators import landing
 from skyledger.sources.fetch import archive_responses, fetch_answers
+from tests.conftest import collect
 
 T0 = datetime(2024, 5, 1)
 STAGED = "seq long, job_id string, location string, timezoneloc string, dt long, temp double, fetched_at timestamp"
 
 
+def staged(spark, scratch, count=60):
+    """Made-up readings of two zones, from jobs j0 to j2."""
+    rows = [(i, f"j{i % 3}", f"c{i % 4}", f"Z{i % 2}", 3600 * (i % 5), float(i), T0) for i in range(count)]
+    spark.createDataFrame(rows, STAGED).write.parquet(f"{scratch}/staged")
+    return spark.read.parquet(f"{scratch}/staged")
+
+
+def exchanges(df, capsys):
+    """The plan's lines from its first shuffle by columns on, innermost last."""
+    df.explain()
+    return [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line or "SortAggregate" in line]
+
+
+def test_stored_winners_equal_the_combined_ones(spark, scratch, monkeypatch):
+    rows = staged(spark, scratch).unionByName(spark.read.parquet(f"{scratch}/staged").where("timezoneloc = 'Z1' AND dt = 0"))
+    for crowded in (3, 6, 100_000):
+        monkeypatch.setattr(landing, "CROWDED", crowded)
+        for pick in (min, max):
+            got = landing.first_stored_per_key(rows, ["dt", "timezoneloc"], ("seq",), pick)
+            assert got.columns == rows.columns
+            assert collect(got) == collect(landing.first_per_key(rows, ["dt", "timezoneloc"], ("seq",), pick))
+
+
 def test_an_archive_has_few_files_per_job(spark, scratch):
     requests = spark.createDataFrame([(f"j{i % 40}", i, f"u{i}") for i in range(2000)], "job_id string, response_id long, url string")
     archive_responses(fetch_answers(requests, lambda url: (200, url, None), partitions=4), f"{scratch}/archive")
