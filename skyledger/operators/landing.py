@@ -230,7 +230,8 @@ def upsert(landed: DataFrame, staged: DataFrame, key=ZONE_KEY):
     rows = with_locationtime(staged)
     for part in key:
         rows = rows.where(F.col(part).isNotNull())
-    latest = first_per_key(rows, key, ("fetched_at", "seq"), pick=max)
+    rows = rows.select(*[c for c in rows.columns if c in (*LANDING_SCHEMA.names, "fetched_at")])
+    latest = first_stored_per_key(rows, key, ("fetched_at", "seq"), pick=max)
     changed = to_landing_rows(latest, blank=True)
     kept = landed.join(changed.select(*key), list(key), "left_anti")
     return kept.unionByName(changed.select(*landed.columns)), changed
