@@ -244,9 +244,10 @@ def rekey(landed: DataFrame, staged: DataFrame, old_key=ZONE_KEY, new_key=CITY_K
     reading comes in if its old key is landed and its new one isn't; the first arrival wins.
     Rekeying the result changes nothing.
     """
-    kept = first_per_key(landed, new_key, (*old_key, "seq"))
-    kept_out = with_locationtime(staged).join(landed.select(*old_key).distinct(), list(old_key), "left_semi")
-    return kept.unionByName(to_landing_rows(insert_if_absent(kept_out, landed, new_key)).select(*landed.columns))
+    kept = first_stored_per_key(landed, new_key, (*old_key, "seq"))
+    rows = with_locationtime(staged.select(*[c for c in staged.columns if c in LANDING_SCHEMA.names]))
+    kept_out = rows.join(landed.select(*old_key).distinct(), list(old_key), "left_semi")
+    return kept.unionByName(to_landing_rows(insert_if_absent(kept_out, landed, new_key, choose=first_per_key)).select(*landed.columns))
 
 
 def lookup(landed: DataFrame, wanted: DataFrame, key=ZONE_KEY) -> DataFrame:

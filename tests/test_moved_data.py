@@ -34,6 +34,18 @@ def test_stored_winners_equal_the_combined_ones(spark, scratch, monkeypatch):
             assert collect(got) == collect(landing.first_per_key(rows, ["dt", "timezoneloc"], ("seq",), pick))
 
 
+def _whole_rows_go_unsorted(df, capsys):
+    lines = exchanges(df, capsys)
+    return any("REPARTITION_BY_COL" in line and (i + 1 == len(lines) or "SortAggregate" not in lines[i + 1]) for i, line in enumerate(lines))
+
+
+def test_staged_rows_are_not_sorted_before_the_shuffle(spark, scratch, capsys):
+    rows, landed = staged(spark, scratch), spark.createDataFrame([], landing.LANDING_SCHEMA)
+    assert _whole_rows_go_unsorted(landing.insert_if_absent(rows, landed), capsys)
+    assert _whole_rows_go_unsorted(landing.upsert(landed, rows)[1], capsys)
+    assert _whole_rows_go_unsorted(landing.rekey(landed, rows), capsys)
+
+
 def test_an_archive_has_few_files_per_job(spark, scratch):
     requests = spark.createDataFrame([(f"j{i % 40}", i, f"u{i}") for i in range(2000)], "job_id string, response_id long, url string")
     archive_responses(fetch_answers(requests, lambda url: (200, url, None), partitions=4), f"{scratch}/archive")
