@@ -20,6 +20,11 @@ def temperature_reports(staged: DataFrame) -> DataFrame:
                     utc_day_string("dt").alias("day")))
 
 
+def merge_reports(known: DataFrame, told: DataFrame) -> DataFrame:
+    """Known and new reports in one, marked.  Those of an hour meet in one task once, for merging and for marking."""
+    return mark_versions(temperature_reports(known.select(*told.columns).unionByName(told).repartition("location", "dt")))
+
+
 def mark_versions(reports: DataFrame) -> DataFrame:
     """Reports with ``is_new``, whether the temperature differs from the one before, and for those ``valid_to``.
 

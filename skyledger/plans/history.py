@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from skyledger.functions.values import LANDING_DECIMAL
-from skyledger.operators.versions import REPORT_KEY, mark_versions, temperature_reports, versions
+from skyledger.operators.versions import REPORT_KEY, merge_reports, temperature_reports, versions
 from skyledger.session import checkpoint_root
 from skyledger.sources.rewrites import finish_rewrites, replace_rows
 from skyledger.sources.store import LandingTable
@@ -46,6 +46,5 @@ def extend_history(spark: SparkSession, staged: DataFrame, history: LandingTable
     told = temperature_reports(staged).checkpoint()
     hours = told.select("locationtime", "location").distinct()
     known = history.rows_of_keys(spark, hours).join(hours, ["locationtime", "location"], "left_semi")
-    merged = temperature_reports(known.select(*told.columns).unionByName(told))
-    replace_rows(spark, history, mark_versions(merged), staging_path)
+    replace_rows(spark, history, merge_reports(known, told), staging_path)
     return versions(history.read(spark))

@@ -4,6 +4,7 @@ import glob
 from datetime import datetime
 
 from skyledger.operators import landing
+from skyledger.operators.versions import merge_reports, temperature_reports
 from skyledger.sources.fetch import archive_responses, fetch_answers
 from tests.conftest import collect
 
@@ -46,6 +47,11 @@ def test_staged_rows_are_not_sorted_before_the_shuffle(spark, scratch, capsys):
     assert _whole_rows_go_unsorted(landing.rekey(landed, rows), capsys)
 
 
+def test_reports_are_merged_and_marked_in_one_shuffle(spark, scratch, capsys):
+    told = temperature_reports(staged(spark, scratch)).checkpoint()
+    assert len([line for line in exchanges(merge_reports(told, told), capsys) if "Exchange" in line]) == 1
+
+
 def test_an_archive_has_few_files_per_job(spark, scratch):
     requests = spark.createDataFrame([(f"j{i % 40}", i, f"u{i}") for i in range(2000)], "job_id string, response_id long, url string")
     archive_responses(fetch_answers(requests, lambda url: (200, url, None), partitions=4), f"{scratch}/archive")
