@@ -22,7 +22,7 @@ from skyledger.operators import landing as ops
 from skyledger.operators.readings import double_columns
 from skyledger.plans.publish import publish_daily_stats, publish_monthly_peaks
 from skyledger.session import checkpoint_root
-from skyledger.sources.datasets import write_dataset
+from skyledger.sources.datasets import stored, write_dataset
 from skyledger.sources.rewrites import finish_rewrites, replace_rows
 from skyledger.sources.store import LandingTable, Ledger
 
@@ -85,7 +85,7 @@ def load_staged_jobs(spark: SparkSession, staged: DataFrame, table: LandingTable
     checkpoint_root(spark)
     started_at = datetime.now(timezone.utc)
     # Fixed before anything is written: afterwards the ledger lists these jobs.
-    pending = ops.unapplied_loads(staged, ledger.read(spark)).checkpoint()
+    pending = stored(ops.unapplied_loads(staged, ledger.read(spark)), f"{staging_path}__jobs")
     rows = staged.join(pending.select("job_id"), "job_id", "left_semi")
     land_first_arrivals(spark, rows, table, staging_path)
     jobs = pending.select("job_id", F.lit(started_at).alias("started_at"),

@@ -34,6 +34,12 @@ def write_dataset(df: DataFrame, path: str, partition_by=()) -> None:
     writer.parquet(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write rows to a fresh folder and read them back: fixed, and of a size that Spark knows when it plans joins."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextlib.contextmanager
 def _partition_values_as_text(spark: SparkSession):
     """Read partition values as strings (``2024-01-01`` must stay text)."""

@@ -5,7 +5,9 @@ from datetime import datetime
 
 from skyledger.operators import landing
 from skyledger.operators.versions import merge_reports, temperature_reports
+from skyledger.plans.maintenance import load_staged_jobs
 from skyledger.sources.fetch import archive_responses, fetch_answers
+from skyledger.sources.store import LandingTable, Ledger
 from tests.conftest import collect
 
 T0 = datetime(2024, 5, 1)
@@ -52,6 +54,13 @@ def test_reports_are_merged_and_marked_in_one_shuffle(spark, scratch, capsys):
     assert len([line for line in exchanges(merge_reports(told, told), capsys) if "Exchange" in line]) == 1
 
 
+def test_pending_jobs_are_stored_before_staged_rows_move(spark, scratch):
+    table = LandingTable(f"{scratch}/landing")
+    table.create(spark)
+    load_staged_jobs(spark, staged(spark, scratch), table, Ledger(f"{scratch}/ledger"), f"{scratch}/s1")
+    assert spark.read.parquet(f"{scratch}/s1__jobs").count() == 3
+
+
 def test_an_archive_has_few_files_per_job(spark, scratch):
     requests = spark.createDataFrame([(f"j{i % 40}", i, f"u{i}") for i in range(2000)], "job_id string, response_id long, url string")
     archive_responses(fetch_answers(requests, lambda url: (200, url, None), partitions=4), f"{scratch}/archive")
