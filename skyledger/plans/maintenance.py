@@ -108,9 +108,15 @@ def roll_back_unfinished(spark: SparkSession, staged: DataFrame, table: LandingT
     finish_rewrites(spark, table)
     key, finished = list(table.key), ledger.read(spark).select("job_id").distinct()
     # Fixed before the table changes, and read by several steps.
-    freed = (table.read(spark).where("job_id IS NOT NULL").join(finished, "job_id", "left_anti")
-             .select(*key).checkpoint())
-    blocked = ops.with_locationtime(staged).join(freed, key, "left_semi").join(finished, "job_id", "left_semi")
+    freed = stored(table.read(spark).where("job_id IS NOT NULL").join(finished, "job_id", "left_anti").select(*key),
+                   f"{staging_path}__freed")
+    # The heirs are found by their keys alone, so that the other staged readings aren't moved whole.
+    readings = ops.with_locationtime(staged)
+    heirs = stored(readings.select(*key, "seq", "job_id").join(freed, key, "left_semi").join(finished, "job_id", "left_semi")
+                   .groupBy(*key, "job_id").agg(F.min("seq").alias("seq"))
+                   .groupBy(*key).agg(F.min(F.struct("seq", "job_id")).alias("first")).select(*key, "first.*"),
+                   f"{staging_path}__heirs")
+    blocked = readings.join(heirs, [*key, "seq", "job_id"], "left_semi")
     replace_rows(spark, table, ops.to_landing_rows(ops.first_per_key(blocked, key, ("seq",))), staging_path, freed)
     return table.read(spark)
 

@@ -5,9 +5,9 @@ from datetime import datetime
 
 from skyledger.operators import landing
 from skyledger.operators.versions import merge_reports, temperature_reports
-from skyledger.plans.maintenance import load_staged_jobs
+from skyledger.plans.maintenance import load_staged_jobs, roll_back_unfinished
 from skyledger.sources.fetch import archive_responses, fetch_answers
-from skyledger.sources.store import LandingTable, Ledger
+from skyledger.sources.store import LEDGER_SCHEMA, LandingTable, Ledger
 from tests.conftest import collect
 
 T0 = datetime(2024, 5, 1)
@@ -61,6 +61,15 @@ def test_pending_jobs_are_stored_before_staged_rows_move(spark, scratch):
     assert spark.read.parquet(f"{scratch}/s1__jobs").count() == 3
 
 
+def test_heirs_are_stored_before_staged_rows_move(spark, scratch):
+    rows, table, ledger = staged(spark, scratch), LandingTable(f"{scratch}/landing"), Ledger(f"{scratch}/ledger")
+    table.append(landing.to_landing_rows(landing.insert_if_absent(rows, spark.createDataFrame([], landing.LANDING_SCHEMA))))
+    ledger.append(spark.createDataFrame([("j1", T0, T0, 1), ("j2", T0, T0, 1)], LEDGER_SCHEMA))
+    lost = table.read(spark).where("job_id = 'j0'").count()
+    assert {r.job_id for r in roll_back_unfinished(spark, rows, table, ledger, f"{scratch}/s2").collect()} == {"j1", "j2"}
+    assert 0 < spark.read.parquet(f"{scratch}/s2__heirs").count() <= lost
+
+
 def test_an_archive_has_few_files_per_job(spark, scratch):
     requests = spark.createDataFrame([(f"j{i % 40}", i, f"u{i}") for i in range(2000)], "job_id string, response_id long, url string")
     archive_responses(fetch_answers(requests, lambda url: (200, url, None), partitions=4), f"{scratch}/archive")
