@@ -124,7 +124,9 @@ def ingest_weather_history(spark: SparkSession, responses: DataFrame, landing: L
     todo = pending_responses(spark, responses, ledger)
     parsed = decode_once(todo)
     quarantined = quarantine_rows(parsed)
-    (quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # The rows are few but the jobs' folders many, so the tasks share the jobs.
+    (quarantined.repartition(max(spark.sparkContext.defaultParallelism, 1), "job_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("job_id").parquet(quarantine_path))
 
     decoded = parsed.where(F.col("reason").isNull())

@@ -1,10 +1,12 @@
 """How much the jobs move: plans and files that must not grow faster than the tables."""
 
 import glob
+import os
 from datetime import datetime
 
 from skyledger.operators import landing
 from skyledger.operators.versions import merge_reports, temperature_reports
+from skyledger.plans.ingest import ingest_weather_history
 from skyledger.plans.maintenance import load_staged_jobs, roll_back_unfinished
 from skyledger.sources.fetch import archive_responses, fetch_answers
 from skyledger.sources.store import LEDGER_SCHEMA, LandingTable, Ledger
@@ -75,3 +77,14 @@ def test_an_archive_has_few_files_per_job(spark, scratch):
     archive_responses(fetch_answers(requests, lambda url: (200, url, None), partitions=4), f"{scratch}/archive")
     assert len(glob.glob(f"{scratch}/archive/*/*.parquet")) <= 40 + 3
     assert spark.read.parquet(f"{scratch}/archive").where("body = url").count() == 2000
+
+
+def test_the_quarantine_is_written_by_several_tasks(spark, scratch):
+    rows = [(i, f"j{i}", "a", "P", 1.0, 2.0, 0, 0, T0, 500, None, None) for i in range(40)]
+    responses = spark.createDataFrame(rows, "response_id long, job_id string, location string, label string, lat double, lon double, "
+                                            "day_offset long, dt long, fetched_at timestamp, status int, body string, error string")
+    table = LandingTable(f"{scratch}/landing")
+    table.create(spark)
+    ingest_weather_history(spark, responses, table, Ledger(f"{scratch}/ledger"), f"{scratch}/q", f"{scratch}/s")
+    files = glob.glob(f"{scratch}/q/*/*.parquet")
+    assert len(files) == 40 and len({os.path.basename(f)[:10] for f in files}) > 1
