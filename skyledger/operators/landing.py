@@ -66,12 +66,15 @@ def with_locationtime(staged: DataFrame) -> DataFrame:
 
 
 def first_per_key(rows: DataFrame, key, order, pick=min) -> DataFrame:
-    """One whole row per key: the smallest (``pick=min``) or largest order."""
+    """One whole row per key: the smallest (``pick=min``) or largest order.
+
+    The key columns are the grouping's own, so a join on them that follows needs no other shuffle.
+    """
     agg = F.min_by if pick is min else F.max_by
     order_col = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
     winner = agg(F.struct(*[F.col(c) for c in rows.columns]), order_col)
     return (rows.groupBy(*key).agg(winner.alias("_row"))
-            .select(*[F.col("_row")[c].alias(c) for c in rows.columns]))
+            .select(*[F.col(c) if c in key else F.col("_row")[c].alias(c) for c in rows.columns]))
 
 
 def first_stored_per_key(rows: DataFrame, key, order, pick=min) -> DataFrame:

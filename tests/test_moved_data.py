@@ -51,6 +51,17 @@ def test_staged_rows_are_not_sorted_before_the_shuffle(spark, scratch, capsys):
     assert _whole_rows_go_unsorted(landing.rekey(landed, rows), capsys)
 
 
+def test_first_arrivals_are_compared_where_they_were_chosen(spark, scratch, capsys):
+    rows = staged(spark, scratch)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        added = landing.insert_if_absent(rows, landing.to_landing_rows(rows.where("seq < 4")))
+        assert "SortAggregate" in exchanges(added, capsys)[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(r.seq for r in added.collect()) == [4, 5, 6, 7, 8, 9]
+
+
 def test_reports_are_merged_and_marked_in_one_shuffle(spark, scratch, capsys):
     told = temperature_reports(staged(spark, scratch)).checkpoint()
     assert len([line for line in exchanges(merge_reports(told, told), capsys) if "Exchange" in line]) == 1
